@@ -51,3 +51,8 @@ def date_spine(spark, start: str, end: str, name: str = "date_id"):
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"),
                              F.expr("INTERVAL 1 DAY"))).alias(name))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
