@@ -380,3 +380,48 @@ def sales_vs_competitor_prices(spark, tables_dir) -> DataFrame:
 
 def competitor_markdown_rate(spark, tables_dir) -> DataFrame:
     return side_feeds.competitor_markdown_rate(price_checks_clean(spark, tables_dir))
+
+
+# --- jobs that store tables --------------------------------------------------
+def build_warehouse(spark, tables_dir) -> DataFrame:
+    """Full refresh of every table into a new folder below the checkpoint folder."""
+    from tillroll.plans import build
+    from tillroll.session import work_dir
+    return build.build_warehouse(spark, tables_dir, work_dir(spark, "warehouse"))
+
+
+def incremental_fact_refresh(spark, tables_dir, cut: int = 300) -> DataFrame:
+    from tillroll.plans import build
+    from tillroll.session import work_dir
+    return build.incremental_fact_refresh(spark, tables_dir, work_dir(spark, "fact"), cut)
+
+
+def export_extracts(spark, tables_dir) -> DataFrame:
+    from tillroll.session import work_dir
+    from tillroll.sources.extracts import export_extracts as export
+    return export(spark, extract_frames(_p(spark, tables_dir)), work_dir(spark, "extracts"))
+
+
+def extract_roundtrip(spark, tables_dir) -> DataFrame:
+    """Write the anomaly tails as CSV and read them back typed, as a dashboard would."""
+    from tillroll.session import work_dir
+    from tillroll.sources.extracts import TAILS_SCHEMA, read_extract, write_extract
+    path = work_dir(spark, "anomaly_tails")
+    write_extract(anomaly_tails(spark, tables_dir), path)
+    return read_extract(spark, path, TAILS_SCHEMA, key="store_id")
+
+
+def refresh_current_feed(spark, tables_dir, first_stop: int = 180) -> DataFrame:
+    """Merge all delivered batches into the current feed, stopping once and resuming."""
+    from tillroll.plans import deliveries
+    from tillroll.session import work_dir
+    state = work_dir(spark, "current_feed")
+    feed = _p(spark, tables_dir).feed
+    deliveries.refresh_current_feed(spark, feed, state, stop_after=first_stop)
+    return deliveries.refresh_current_feed(spark, feed, state)
+
+
+def validate_deliveries(spark, tables_dir) -> DataFrame:
+    from tillroll.plans import deliveries
+    p = _p(spark, tables_dir)
+    return deliveries.validate_deliveries(p.feed, p.table("feed_files"))
