@@ -1,0 +1,3 @@
+-- The single event with the largest absolute growth, from the extremes extract.
+SELECT * FROM comeback_extremes WHERE label = 'Comeback King' AND ranked_by = 'absolute' AND store_id IS NOT NULL
+ORDER BY absolute_comeback_growth DESC NULLS LAST, store_id, comeback_start_date LIMIT 1

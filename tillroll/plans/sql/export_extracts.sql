@@ -1,0 +1,20 @@
+-- Data rows of each written extract.
+SELECT 'high_unemployment_weeks' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM high_unemployment_weeks
+UNION ALL
+SELECT 'comeback_extremes' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM comeback_extremes
+UNION ALL
+SELECT 'anomaly_tails' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM anomaly_tails
+UNION ALL
+SELECT 'spike_weeks' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM spike_weeks
+UNION ALL
+SELECT 'fuel_spike_weeks' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM fuel_spike_weeks
+UNION ALL
+SELECT 'network_kpis' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM network_kpis
+UNION ALL
+SELECT 'like_for_like' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM like_for_like
+UNION ALL
+SELECT 'weekly_trend' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM weekly_trend
+UNION ALL
+SELECT 'top_stores' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM top_stores
+UNION ALL
+SELECT 'quality_log' AS extract_name, CAST(count(*) AS BIGINT) AS row_count, 'ok' AS status FROM quality_log
