@@ -334,7 +334,8 @@ def store_size_ranks(spark, tables_dir) -> DataFrame:
 
 
 def region_weekly_sales(spark, tables_dir) -> DataFrame:
-    return analyses.region_weekly_sales(_p(spark, tables_dir).scored)
+    p = _p(spark, tables_dir)
+    return analyses.region_weekly_sales(p.scored, p.regions)
 
 
 def store_attributes_as_of(spark, tables_dir, as_of: str = "2023-06-30") -> DataFrame:

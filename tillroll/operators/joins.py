@@ -20,13 +20,16 @@ _VERSION = "_pit_version"
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
                        valid_from: str = "valid_from", valid_to: str = "valid_to",
-                       carry: list[str] | None = None, prefix: str = "") -> DataFrame:
+                       carry: list[str] | None = None, prefix: str = "",
+                       assume_keyed: bool = False) -> DataFrame:
     """Left as-of join: the version with the same key and valid_from <= at < valid_to.
 
     Versions of one key must not overlap (a type-2 dimension). Columns in
     ``carry`` are copied from the matched version (NULL when none matches),
     named with ``prefix``. Facts whose key or date is NULL never match and
     are kept out of the sort, so a large NULL group cannot pile into one task.
+    With ``assume_keyed`` the caller guarantees every fact has a key and a
+    date, and the NULL path is left out of the plan.
     """
     carry = list(carry or [])
     version_struct = F.struct(*[F.col(c) for c in carry], F.col(valid_to).alias("_pit_valid_to"))
@@ -55,4 +58,4 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str,
     out_unkeyed = unkeyed.select(
         *[F.col(c) for c in fact_cols],
         *[F.lit(None).cast(versions.schema[c].dataType).alias(prefix + c) for c in carry])
-    return out_keyed.unionByName(out_unkeyed)
+    return out_keyed if assume_keyed else out_keyed.unionByName(out_unkeyed)

@@ -67,14 +67,12 @@ class Panel:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Valid keyed fact rows with version attributes, the marts' input.
+        """Valid keyed fact rows with their version's attributes, the marts' input.
 
         Built from keyed staged rows only, so the store partitioning of
-        staging carries through the point-in-time join into the marts.
+        staging carries into the marts' windows without another exchange.
         """
-        wide = warehouse.fact_with_versions(self.staged_valid_keyed, self.versions,
-                                            self.loaded_at)
-        return warehouse.valid_keyed(wide)
+        return warehouse.with_own_version(self.staged_valid_keyed)
 
     # marts -------------------------------------------------------------
     @cached_property

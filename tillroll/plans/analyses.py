@@ -114,9 +114,16 @@ def store_size_ranks(totals: DataFrame) -> DataFrame:
         "store_id", "total_sales", "size_rank")
 
 
-def region_weekly_sales(scored: DataFrame) -> DataFrame:
-    """Valid keyed sales rolled up to region and week (stores without a region form NULL)."""
-    return (scored.filter(F.col("store_sk").isNotNull())
+def region_weekly_sales(scored: DataFrame, regions: DataFrame) -> DataFrame:
+    """Valid keyed sales rolled up to region and week (stores without a region form NULL).
+
+    The region comes from the store's version, where it is the store's
+    seed region; the lookup has one row per store and joins on the fact's
+    existing store partitioning (or is broadcast when small).
+    """
+    with_region = scored.filter(F.col("store_sk").isNotNull()).join(
+        regions.select("store_id", "region_id"), "store_id", "left")
+    return (with_region
             .groupBy("region_id", "partition_date").agg(
                 F.sum("weekly_sales_amount_vnd").alias("total_sales"),
                 F.count_distinct("store_id").alias("stores")))

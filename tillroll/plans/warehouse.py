@@ -93,7 +93,7 @@ def trading_calendar(staged: DataFrame, start: str = CALENDAR_START,
 
 
 def fact_with_versions(staged: DataFrame, versions: DataFrame,
-                       loaded_at=None) -> DataFrame:
+                       loaded_at=None, assume_keyed: bool = False) -> DataFrame:
     """Staged rows with their fact keys and the attributes of the version in force.
 
     Wider than the stored fact: the marts read fuel price, unemployment and
@@ -103,7 +103,21 @@ def fact_with_versions(staged: DataFrame, versions: DataFrame,
     facts = staged.withColumns({"sales_sk": store_key(), "loaded_at": loaded})
     facts = facts.drop("fuel_price_amount_vnd", "cpi", "unemployment_rate")
     return point_in_time_join(facts, versions, key="store_id", at="partition_date",
-                              carry=VERSION_ATTRIBUTES)
+                              carry=VERSION_ATTRIBUTES, assume_keyed=assume_keyed)
+
+
+def with_own_version(staged_keyed: DataFrame) -> DataFrame:
+    """Keyed staged rows with the attributes of the version in force at their week.
+
+    Every keyed staged row opens a version that starts at its own week, and
+    versions of a store do not overlap, so the version in force at a row's
+    week is the one it opened: same key, same fuel price, CPI and
+    unemployment (region, which is static per store, is looked up where it
+    is needed). This is the point-in-time match resolved by the dimension's
+    definition, without a second pass over the feed; ``fact_with_versions``
+    performs the general as-of join.
+    """
+    return staged_keyed.withColumn("store_sk", store_key())
 
 
 def sales_fact(staged: DataFrame, versions: DataFrame, loaded_at=None) -> DataFrame:
