@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # A whole number: optional sign and digits only.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-# Day/month/four-digit year, leading zeros optional.
-DMY_PATTERN = r"^0*([0-9]{1,2})/0*([0-9]{1,2})/([0-9]{4})$"
+# Day/month/four-digit year; day and month may be written with or without a
+# leading zero (01/02/2019 or 1/2/2019).
+DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 # Known date corrections: raw text that cannot parse, and the week it means.
 # '14/13/2019' is the week ending Friday 2019-06-14 (month 13 does not exist).
@@ -42,11 +43,8 @@ def whole_number(c: str | Column) -> Column:
 def parse_dmy(c: str | Column) -> Column:
     """Trimmed day/month/yyyy text as a date; NULL if malformed or impossible."""
     t = F.trim(_col(c))
-    day = F.regexp_extract(t, DMY_PATTERN, 1)
-    month = F.regexp_extract(t, DMY_PATTERN, 2)
-    year = F.regexp_extract(t, DMY_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    # the pattern guard keeps the parser's own leniency (signs, long years) out
+    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(t, "d/M/yyyy"))
 
 
 def repair_date(c: str | Column, overrides: dict[str, str] | None = None) -> Column:

@@ -271,7 +271,19 @@ def built_tables(p: Panel) -> dict[str, DataFrame]:
 
 
 def quality_report(spark, tables_dir) -> DataFrame:
-    return quality.quality_report(built_tables(_p(spark, tables_dir)))
+    """The check suite over freshly built tables, each materialised once.
+
+    Every check reads its table from a stored copy instead of rebuilding it
+    from the feed, as the suite reads stored tables after a build.
+    """
+    import os
+
+    from tillroll.plans.build import materialise
+    from tillroll.session import work_dir
+    from tillroll.sources.sinks import stash
+    root = work_dir(spark, "checked")
+    tables = materialise(spark, tables_dir, lambda name, df: stash(df, os.path.join(root, name)))
+    return quality.quality_report(tables)
 
 
 # --- dashboard figures -------------------------------------------------------
@@ -330,7 +342,10 @@ def period_to_date(spark, tables_dir) -> DataFrame:
 
 
 def store_size_ranks(spark, tables_dir) -> DataFrame:
-    return analyses.store_size_ranks(audits.store_totals(_p(spark, tables_dir).staged))
+    from tillroll.session import work_dir
+    from tillroll.sources.sinks import stash
+    totals = stash(audits.store_totals(_p(spark, tables_dir).staged), work_dir(spark, "store_totals"))
+    return analyses.store_size_ranks(totals)
 
 
 def region_weekly_sales(spark, tables_dir) -> DataFrame:

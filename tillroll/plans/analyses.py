@@ -105,12 +105,11 @@ def period_to_date(fact: DataFrame, as_of: str | dt.date = "2025-10-17") -> Data
 def store_size_ranks(totals: DataFrame) -> DataFrame:
     """Every store ranked by total valid sales, largest first, gaps after ties.
 
-    ``totals`` (one row per store) is checkpointed first: ranking samples it
-    and joins on the total, so it must not be recomputed with a different
-    summation order in between.
+    ``totals`` (one row per store) should be materialised (a stored table):
+    ranking samples it and joins on the total, so it must not be recomputed
+    with a different summation order in between.
     """
-    frozen = totals.checkpoint()
-    return rank_descending(frozen, "total_sales", "size_rank").select(
+    return rank_descending(totals, "total_sales", "size_rank").select(
         "store_id", "total_sales", "size_rank")
 
 

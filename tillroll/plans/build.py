@@ -32,49 +32,62 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.filter(F.col("store_id").isNotNull() & F.col("partition_date").isNotNull())
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, out_dir: str,
-                    loaded_at=None) -> DataFrame:
-    """Stage, build dimensions, fact and marts, run the checks; store every table.
+def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) -> dict[str, DataFrame]:
+    """Build every table once, each derived from the stored copy of the ones before.
 
-    Returns (table_name, row_count) for each built table. The quality
-    report is stored beside the tables under ``quality_report``.
+    ``store(name, df)`` persists a table and returns a DataFrame reading it
+    back (a written table, or a checkpoint). Staging is computed once; the
+    dimension, calendar, fact and marts are derived from stored staging and
+    stored earlier tables.
     """
-    path = {name: os.path.join(out_dir, name) for name in BUILT_TABLES + ["quality_report"]}
     p = Panel(spark, tables_dir, loaded_at)
-
-    sinks.write_table(p.staged, path["stage_sales"])
-    staged = staging.publish_view(spark.read.parquet(path["stage_sales"]), "stage_sales")
     b = Panel(spark, tables_dir, loaded_at)
-    b.staged = staged
-    b.staged_keyed = _keyed(staged).repartition("store_id")
+    b.staged = store("stage_sales", p.staged)
+    b.staged_keyed = _keyed(b.staged).repartition("store_id")
     b.staged_valid_keyed = b.staged_keyed.filter(~F.col("is_invalid_sales"))
-
-    sinks.write_clustered(b.versions, path["store_versions"])
-    b.versions = spark.read.parquet(path["store_versions"])
-    sinks.write_table(b.calendar, path["trading_calendar"])
-    b.calendar = spark.read.parquet(path["trading_calendar"])
-    sinks.write_partitioned(b.fact, path["sales_fact"])
-    b.fact = sinks.read_partitioned(spark, path["sales_fact"]).select(*warehouse.FACT_COLUMNS)
-    # the marts' common input, materialised once with its store partitioning
-    b.scored = b.scored.checkpoint()
-
-    sinks.write_table(b.monthly, path["monthly_sales"])
-    b.monthly = spark.read.parquet(path["monthly_sales"])
-    for name, attr in [("monthly_growth", "growth"), ("sales_anomalies", "anomalies"),
-                       ("comeback_events", "comebacks"), ("fuel_response", "fuel"),
-                       ("unemployment_resilience", "resilience")]:
-        sinks.write_table(getattr(b, attr), path[name])
-        setattr(b, attr, spark.read.parquet(path[name]))
-
-    stored = {
+    b.versions = store("store_versions", b.versions)
+    b.calendar = store("trading_calendar", b.calendar)
+    b.fact = store("sales_fact", b.fact)
+    b.monthly = store("monthly_sales", b.monthly)
+    b.growth = store("monthly_growth", b.growth)
+    b.anomalies = store("sales_anomalies", b.anomalies)
+    b.comebacks = store("comeback_events", b.comebacks)
+    b.fuel = store("fuel_response", b.fuel)
+    b.resilience = store("unemployment_resilience", b.resilience)
+    return {
         "stage_sales": b.staged, "store_regions": b.regions, "store_versions": b.versions,
         "trading_calendar": b.calendar, "sales_fact": b.fact, "monthly_sales": b.monthly,
         "monthly_growth": b.growth, "sales_anomalies": b.anomalies,
         "comeback_events": b.comebacks, "fuel_response": b.fuel,
         "unemployment_resilience": b.resilience,
     }
-    sinks.write_table(quality.quality_report(stored), path["quality_report"])
-    counts = [(name, stored[name].count()) for name in BUILT_TABLES]
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, out_dir: str,
+                    loaded_at=None) -> DataFrame:
+    """Stage, build dimensions, fact and marts, run the checks; store every table.
+
+    Each table replaces its previous build under ``out_dir/<name>``: the fact
+    partitioned by month and sorted by store, the store dimension range-
+    partitioned and sorted by store, staging also published as a view.
+    Returns (table_name, row_count) per built table; the quality report is
+    stored beside the tables under ``quality_report``.
+    """
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        if name == "sales_fact":
+            sinks.write_partitioned(df, path)
+            return sinks.read_partitioned(spark, path).select(*warehouse.FACT_COLUMNS)
+        if name == "store_versions":
+            sinks.write_clustered(df, path)
+        else:
+            sinks.write_table(df, path)
+        stored = spark.read.parquet(path)
+        return staging.publish_view(stored, name) if name == "stage_sales" else stored
+
+    tables = materialise(spark, tables_dir, store, loaded_at)
+    sinks.write_table(quality.quality_report(tables), os.path.join(out_dir, "quality_report"))
+    counts = [(name, tables[name].count()) for name in BUILT_TABLES]
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
@@ -108,7 +121,8 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str
     later = feed.filter(F.col("batch_id") > cut)
     sinks.write_partitioned(fact_for_lines(spark, tables_dir, first, initial_loaded_at), fact_dir)
 
-    affected = later.select(line_month(later).alias("_month")).distinct().checkpoint()
+    affected = sinks.stash(later.select(line_month(later).alias("_month")).distinct(),
+                           fact_dir.rstrip("/") + "-affected")
     month_lines = feed.join(F.broadcast(affected), line_month(feed).eqNullSafe(F.col("_month")),
                             "left_semi")
     refreshed = fact_for_lines(spark, tables_dir, month_lines, refresh_loaded_at)

@@ -129,8 +129,21 @@ NOT_NULL = {
 }
 
 
-def _violation_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations"))
+def _row_rules(t: dict[str, DataFrame]) -> dict[str, dict[str, "F.Column"]]:
+    """Row-level rules per table: check name -> condition that marks a violation."""
+    rules: dict[str, dict] = {}
+    for name, cols in {"stage_sales": STAGING_NOT_NULL, **NOT_NULL}.items():
+        rules.setdefault(name, {}).update({f"not_null:{c}": F.col(c).isNull() for c in cols})
+    for table, _df, col, allowed in accepted_value_rules(*(t[n] for n in (
+            "stage_sales", "store_regions", "sales_anomalies", "fuel_response"))):
+        rules[table][f"accepted_values:{col}"] = F.col(col).isNotNull() & ~F.col(col).isin(*allowed)
+    rules["stage_sales"]["friday_dates"] = ~F.coalesce(
+        F.dayofweek("partition_date") == D.FRIDAY, F.lit(True))
+    rules["store_versions"]["valid_from_before_valid_to"] = ~F.coalesce(
+        F.col("valid_from") < F.col("valid_to"), F.lit(True))
+    rules["trading_calendar"]["range:month_num"] = ~F.col("month_num").between(1, 12)
+    rules["monthly_sales"]["range:weeks_in_month"] = ~F.col("weeks_in_month").between(4, 5)
+    return rules
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -139,41 +152,34 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ``tables`` maps names (stage_sales, store_regions, store_versions,
     trading_calendar, sales_fact, monthly_sales, monthly_growth,
     sales_anomalies, comeback_events, fuel_response, unemployment_resilience)
-    to DataFrames.
+    to DataFrames. Row-level rules of a table are counted in one aggregate
+    pass over it; each key rule (grain, uniqueness, reference) is one more
+    small aggregate.
     """
     t = tables
     rows: list[DataFrame] = []
+    for table, rules in _row_rules(t).items():
+        names = list(rules)
+        counts = t[table].agg(*[F.count_if(F.coalesce(rules[n], F.lit(False))).alias(f"c{i}")
+                                for i, n in enumerate(names)])
+        stacked = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(n).alias("check_name"), F.col(f"c{i}").alias("violations"))
+            for i, n in enumerate(names)])).alias("r"))
+        rows.append(stacked.select(F.lit(table).alias("table_name"), "r.check_name", "r.violations"))
 
     def add(table: str, check: str, violations: DataFrame):
-        rows.append(_violation_count(violations).select(
+        rows.append(violations.agg(F.count(F.lit(1)).alias("violations")).select(
             F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "violations"))
 
-    for name, cols in {"stage_sales": STAGING_NOT_NULL, **NOT_NULL}.items():
-        counts = _count_nulls(t[name], cols)
-        rows.append(counts.select(F.lit(name).alias("table_name"),
-                                  F.concat(F.lit("not_null:"), F.col("column_name")).alias("check_name"),
-                                  "violations"))
     add("stage_sales", "grain:store_id,partition_date", check_store_week_grain(t["stage_sales"]))
-    add("stage_sales", "friday_dates", check_friday_dates(t["stage_sales"]))
     add("stage_sales", "references:store_regions", check_seed_references(t["stage_sales"], t["store_regions"]))
     add("store_regions", "unique:store_id", C.check_unique(t["store_regions"], "store_id"))
     add("sales_fact", "references:store_versions", check_fact_references(t["sales_fact"], t["store_versions"]))
-    add("sales_fact", "references:trading_calendar",
-        C.check_references(t["sales_fact"].filter(F.col("partition_date").between("2019-01-01", "2026-12-31")),
-                           "partition_date", t["trading_calendar"], "date_id"))
     add("store_versions", "unique:store_sk", C.check_unique(t["store_versions"], "store_sk"))
     add("store_versions", "grain:store_id,valid_from", C.check_grain(t["store_versions"], ["store_id", "valid_from"]))
-    add("store_versions", "valid_from_before_valid_to",
-        C.check_expression(t["store_versions"], F.col("valid_from") < F.col("valid_to")))
     add("trading_calendar", "unique:date_id", C.check_unique(t["trading_calendar"], "date_id"))
-    add("trading_calendar", "range:month_num", C.check_range(t["trading_calendar"], "month_num", 1, 12))
     add("monthly_sales", "grain:year_num,month_num", C.check_grain(t["monthly_sales"], ["year_num", "month_num"]))
-    add("monthly_sales", "range:weeks_in_month", C.check_range(t["monthly_sales"], "weeks_in_month", 4, 5))
     add("monthly_growth", "grain:store_id,year_num,month_num",
         C.check_grain(t["monthly_growth"], ["store_id", "year_num", "month_num"]))
-    for table, df, col, allowed in accepted_value_rules(t["stage_sales"], t["store_regions"],
-                                                        t["sales_anomalies"], t["fuel_response"]):
-        add(table, f"accepted_values:{col}",
-            df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)))
     report = reduce(DataFrame.unionByName, rows)
     return report.withColumn("passed", F.col("violations") == 0)

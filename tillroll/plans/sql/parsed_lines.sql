@@ -6,7 +6,7 @@ WITH lines AS (
         source_file, line_no, batch_id,
         CASE WHEN regexp_full_match(trim(Store), '[+-]?[0-9]+')
              THEN TRY_CAST(trim(Store) AS BIGINT) END AS store_id,
-        CASE WHEN regexp_full_match(trim(Week_ending_date), '0*[0-9]{1,2}/0*[0-9]{1,2}/[0-9]{4}')
+        CASE WHEN regexp_full_match(trim(Week_ending_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
              THEN TRY_CAST(
                  regexp_extract(trim(Week_ending_date), '([0-9]{4})$', 1) || '-' ||
                  lpad(CAST(CAST(split_part(trim(Week_ending_date), '/', 2) AS INTEGER) AS VARCHAR), 2, '0') || '-' ||

@@ -27,13 +27,14 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "partition_date"
                       cluster: str = "store_id", overwrite_all: bool = True) -> None:
     """Store by month of ``date_col``, each file sorted by ``cluster``.
 
-    Rows are shuffled by (month, store) rather than month alone, so a busy
-    month is spread over many tasks and files instead of one. With
+    Rows are rebalanced by month: adaptive execution splits a busy month
+    over several tasks and merges small ones, so no month is one task and
+    files are not tiny. With
     ``overwrite_all`` false only the months present in ``df`` are replaced
     (dynamic partition overwrite); others keep their files.
     """
     out = (with_month(df, date_col)
-           .repartition(MONTH_COL, cluster)
+           .hint("rebalance", MONTH_COL)
            .sortWithinPartitions(MONTH_COL, cluster, date_col))
     writer = out.write.mode("overwrite").partitionBy(MONTH_COL)
     writer = writer.option("partitionOverwriteMode", "static" if overwrite_all else "dynamic")
@@ -49,3 +50,20 @@ def write_clustered(df: DataFrame, path: str, cluster: str = "store_id") -> None
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned table back without its partition column."""
     return spark.read.parquet(path).drop(MONTH_COL)
+
+
+def stash(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result once and read it back, cutting its lineage.
+
+    Unlike an eager checkpoint, which computes its plan once for the action
+    and again to save it, this computes the plan once. ``path`` should be a
+    fresh folder below the shared checkpoint folder.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (for intermediate results only)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
