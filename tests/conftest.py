@@ -44,3 +44,13 @@ def sf001():
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_over(odd)
