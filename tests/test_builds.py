@@ -62,9 +62,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
     out = work_dir(spark, "test-incremental")
     first = dt.datetime(2020, 1, 1, 0, 0)
     second = dt.datetime(2021, 1, 1, 0, 0)
+    marts_dir = out + "-marts"
     months = build.incremental_fact_refresh(spark, small, out, cut=300, initial_loaded_at=first,
-                                            refresh_loaded_at=second).collect()
+                                            refresh_loaded_at=second, marts_dir=marts_dir).collect()
     stored = spark.read.parquet(out)
+    full_panel = Panel(spark, small)
+    for name, attr in build.STORE_MARTS.items():
+        kept = spark.read.parquet(os.path.join(marts_dir, name)).drop(build.BUCKET_COL)
+        assert not diff_rows(rows(kept), rows(getattr(full_panel, attr))), name
+    monthly = spark.read.parquet(os.path.join(marts_dir, "monthly_sales"))
+    assert not diff_rows(rows(monthly), rows(full_panel.monthly))
     full = Panel(spark, small).fact
     assert not diff_rows(rows(stored.drop(sinks.MONTH_COL), ["loaded_at"]), rows(full, ["loaded_at"]))
     affected = {r.month_start for r in months}

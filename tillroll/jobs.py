@@ -409,7 +409,9 @@ def build_warehouse(spark, tables_dir) -> DataFrame:
 def incremental_fact_refresh(spark, tables_dir, cut: int = 300) -> DataFrame:
     from tillroll.plans import build
     from tillroll.session import work_dir
-    return build.incremental_fact_refresh(spark, tables_dir, work_dir(spark, "fact"), cut)
+    root = work_dir(spark, "incremental")
+    return build.incremental_fact_refresh(spark, tables_dir, f"{root}/sales_fact", cut,
+                                          marts_dir=f"{root}/marts")
 
 
 def export_extracts(spark, tables_dir) -> DataFrame:

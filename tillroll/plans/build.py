@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import parsing as P
+from tillroll.operators.upsert import store_bucket, upsert_partitions
 from tillroll.panel import Panel
 from tillroll.plans import quality, staging, warehouse
 from tillroll.sources import sinks
@@ -103,23 +104,85 @@ def fact_for_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, loade
     return p.fact
 
 
+# Marts kept per store, and the Panel attribute that builds each.
+STORE_MARTS = {"monthly_growth": "growth", "sales_anomalies": "anomalies",
+               "comeback_events": "comebacks", "fuel_response": "fuel",
+               "unemployment_resilience": "resilience"}
+BUCKET_COL = "store_bucket"
+
+
+def _panel_for(spark, tables_dir, lines, loaded_at=None) -> Panel:
+    p = Panel(spark, tables_dir, loaded_at)
+    p.feed = lines
+    return p
+
+
+def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, marts_dir: str) -> None:
+    """Store the network rollup and the per-store marts built from ``lines``.
+
+    Per-store marts are partitioned by store bucket so a refresh can
+    replace the rows of some stores without touching the others.
+    """
+    p = _panel_for(spark, tables_dir, lines)
+    sinks.write_table(p.monthly, os.path.join(marts_dir, "monthly_sales"))
+    for name, attr in STORE_MARTS.items():
+        (getattr(p, attr).withColumn(BUCKET_COL, store_bucket()).hint("rebalance", BUCKET_COL)
+         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(os.path.join(marts_dir, name)))
+
+
+def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, later: DataFrame,
+                        marts_dir: str) -> None:
+    """Recompute the mart rows that depend on changed weeks.
+
+    A changed week moves the rolling figures of its store (up to 52 later
+    rows, the four before it, the store's whole-history statistics), so each
+    store with a newer line is re-scored from all of its lines and replaces
+    its rows; other stores' rows are kept. The network monthly rollup (one
+    row per month) is rebuilt whole.
+    """
+    touched = staging.parse_keys(later).filter(F.col("store_id").isNotNull()).select(
+        "store_id").distinct().withColumn(BUCKET_COL, store_bucket())
+    touched = sinks.stash(touched, marts_dir.rstrip("/") + "-touched")
+    store_lines = staging.parse_keys(feed).join(touched.select("store_id"), "store_id", "left_semi")
+    p = _panel_for(spark, tables_dir, store_lines.select(*feed.columns))
+    full = _panel_for(spark, tables_dir, feed)
+    sinks.write_table(full.monthly, os.path.join(marts_dir, "monthly_sales") + "-next")
+    monthly = spark.read.parquet(os.path.join(marts_dir, "monthly_sales") + "-next")
+    p.monthly = monthly
+    for name, attr in STORE_MARTS.items():
+        fresh = getattr(p, attr).withColumn(BUCKET_COL, store_bucket())
+
+        def merge(old, _touched, fresh=fresh):
+            if old is None:
+                return fresh
+            kept = old.join(touched.select("store_id"), "store_id", "left_anti")
+            return kept.select(*fresh.columns).unionByName(fresh)
+
+        upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL, touched, merge)
+    sinks.write_table(monthly, os.path.join(marts_dir, "monthly_sales"))
+
+
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str,
                              cut: int = 300, initial_loaded_at=None,
-                             refresh_loaded_at=None) -> DataFrame:
+                             refresh_loaded_at=None, marts_dir: str | None = None) -> DataFrame:
     """Build the fact from batches up to ``cut``, then apply the later batches.
 
     Only the months holding the later lines' weeks are recomputed and
     rewritten (dynamic partition overwrite); other partitions keep their
     files and load times. A store-week's lines all fall in one month, so
-    recomputing a month from every line of that month is exact. Returns
-    (month_start, fact_rows) for each affected month (NULL for lines whose
-    date did not parse).
+    recomputing a month from every line of that month is exact. With
+    ``marts_dir`` the per-store marts are kept beside the fact and the rows
+    of stores with newer lines are recomputed. Returns (month_start,
+    fact_rows) for each affected month (NULL for lines whose date did not
+    parse).
     """
     p = Panel(spark, tables_dir)
     feed = p.feed
     first = feed.filter(F.col("batch_id") <= cut)
     later = feed.filter(F.col("batch_id") > cut)
     sinks.write_partitioned(fact_for_lines(spark, tables_dir, first, initial_loaded_at), fact_dir)
+    if marts_dir:
+        write_store_marts(spark, tables_dir, first, marts_dir)
 
     affected = sinks.stash(later.select(line_month(later).alias("_month")).distinct(),
                            fact_dir.rstrip("/") + "-affected")
@@ -127,6 +190,8 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str
                             "left_semi")
     refreshed = fact_for_lines(spark, tables_dir, month_lines, refresh_loaded_at)
     sinks.write_partitioned(refreshed, fact_dir, overwrite_all=False)
+    if marts_dir:
+        refresh_store_marts(spark, tables_dir, feed, later, marts_dir)
 
     stored = spark.read.parquet(fact_dir)
     per_month = stored.groupBy(F.col(sinks.MONTH_COL).alias("_stored_month")).agg(
