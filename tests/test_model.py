@@ -47,11 +47,12 @@ def test_holiday_flag_is_lenient(spark):
 
 
 def test_store_number_must_be_whole(spark):
-    # made-up store texts: padded, decimal, a free-text note, missing, signed
-    texts = ["  12 ", "12.0", "12 - resent after outage", None, "-4"]
-    rows = [line(store=t, line_no=i + 1) for i, t in enumerate(texts)]
+    # made-up store texts: padded, zero fraction, fraction, a free-text note, missing, signed
+    texts = ["  12 ", "12.0", "12.5", "12 - resent after outage", None, "-4", "13.00"]
+    weeks = fridays("2019-02-01", len(texts))
+    rows = [line(store=t, date=weeks[i], line_no=i + 1) for i, t in enumerate(texts)]
     got = sorted(staging.stage_sales(feed(spark, rows)).collect(), key=lambda r: r.line_no)
-    assert [r.store_id for r in got] == [12, None, None, None, -4]
+    assert [r.store_id for r in got] == [12, 12, None, None, None, -4, 13]
 
 
 def test_later_delivery_supersedes_and_copies_count_once(spark):

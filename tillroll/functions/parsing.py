@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # Plain decimal text: optional sign, digits, optional fractional digits.
 # NaN, infinity, exponents, thousands separators and words do not match.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# A whole number: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+# A whole number: optional sign and digits, optionally followed by a zero
+# fraction (4011.0 is store 4011; 4011.5 is not a store number).
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
 # Day/month/four-digit year; day and month may be written with or without a
 # leading zero (01/02/2019 or 1/2/2019).
 DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -35,9 +36,10 @@ def lenient_number(c: str | Column) -> Column:
 
 
 def whole_number(c: str | Column) -> Column:
-    """Trimmed whole-number text as a long, else NULL (also on overflow)."""
+    """Trimmed text whose value is a whole number, as a long; else NULL (also on overflow)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("long"))
+    return F.when(t.rlike(WHOLE_PATTERN),
+                  F.regexp_replace(t, r"\.0+$", "").try_cast("long"))
 
 
 def parse_dmy(c: str | Column) -> Column:

@@ -4,8 +4,8 @@ WITH lines AS (
 ), typed AS (
     SELECT
         source_file, line_no, batch_id,
-        CASE WHEN regexp_full_match(trim(Store), '[+-]?[0-9]+')
-             THEN TRY_CAST(trim(Store) AS BIGINT) END AS store_id,
+        CASE WHEN regexp_full_match(trim(Store), '[+-]?[0-9]+(\.0+)?')
+             THEN TRY_CAST(regexp_replace(trim(Store), '\.0+$', '') AS BIGINT) END AS store_id,
         CASE WHEN regexp_full_match(trim(Week_ending_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
              THEN TRY_CAST(
                  regexp_extract(trim(Week_ending_date), '([0-9]{4})$', 1) || '-' ||
