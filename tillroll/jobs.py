@@ -32,7 +32,8 @@ def trading_calendar(spark, tables_dir) -> DataFrame:
 
 
 def sales_fact(spark, tables_dir) -> DataFrame:
-    return _p(spark, tables_dir).fact
+    """The fact keyed to the store dimension through the point-in-time join."""
+    return _p(spark, tables_dir).fact_joined
 
 
 def refresh_feed_lines(spark, tables_dir) -> DataFrame:

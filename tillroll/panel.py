@@ -63,7 +63,13 @@ class Panel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.fact_wide.select(*warehouse.FACT_COLUMNS)
+        """The fact as the analyses read it: version keys resolved by definition."""
+        return warehouse.sales_fact_by_key(self.staged, self.loaded_at)
+
+    @cached_property
+    def fact_joined(self) -> DataFrame:
+        """The fact keyed through the as-of join against the store dimension."""
+        return warehouse.sales_fact(self.staged, self.versions, self.loaded_at)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -48,7 +48,8 @@ def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) ->
     b.staged_valid_keyed = b.staged_keyed.filter(~F.col("is_invalid_sales"))
     b.versions = store("store_versions", b.versions)
     b.calendar = store("trading_calendar", b.calendar)
-    b.fact = store("sales_fact", b.fact)
+    # the stored fact is keyed against the stored dimension by the as-of join
+    b.fact = store("sales_fact", warehouse.sales_fact(b.staged, b.versions, loaded_at))
     b.monthly = store("monthly_sales", b.monthly)
     b.growth = store("monthly_growth", b.growth)
     b.anomalies = store("sales_anomalies", b.anomalies)

@@ -37,18 +37,24 @@ def monthly_sales(fact: DataFrame) -> DataFrame:
     """Network rollup of valid sales per calendar month, marking partly covered months.
 
     A month is partial when the feed starts after its first day or ends
-    before its last day. Feed bounds are one global aggregate (one row).
+    before its last day. Feed bounds come from the month rows (one per
+    month), so the fact is read once.
     """
     rows = fact.filter(~F.col("is_invalid_sales") & F.col("partition_date").isNotNull())
     monthly = rows.groupBy(D.month_start("partition_date").alias("_m")).agg(
         F.sum("weekly_sales_amount_vnd").alias("total_monthly_sales"),
         F.count_distinct("partition_date").alias("weeks_in_month"),
-        F.count_distinct("store_id").alias("active_stores"))
-    bounds = rows.agg(F.min("partition_date").alias("_start"), F.max("partition_date").alias("_end"))
+        F.count_distinct("store_id").alias("active_stores"),
+        F.min("partition_date").alias("_first"), F.max("partition_date").alias("_last"))
+    # feed bounds from the month rows themselves (one row per month, so a
+    # window over all of them is small), not a second pass over the fact
+    every_month = Window.partitionBy()
+    monthly = monthly.withColumns({"_start": F.min("_first").over(every_month),
+                                   "_end": F.max("_last").over(every_month)})
     m = F.col("_m")
     partial = (((m == D.month_start("_start")) & (F.col("_start") > m))
                | (F.last_day(m) > F.col("_end")))
-    return (monthly.crossJoin(F.broadcast(bounds))
+    return (monthly
             .select(F.year(m).cast("long").alias("year_num"),
                     F.month(m).cast("long").alias("month_num"),
                     F.date_format(m, "yyyy-MM").alias("year_month"),

@@ -120,6 +120,20 @@ def with_own_version(staged_keyed: DataFrame) -> DataFrame:
     return staged_keyed.withColumn("store_sk", store_key())
 
 
+def sales_fact_by_key(staged: DataFrame, loaded_at=None) -> DataFrame:
+    """The sales fact with its version key resolved by the dimension's definition.
+
+    A keyed row's version in force is the one it opened (see
+    ``with_own_version``), so ``store_sk`` is the row's own key and NULL
+    when the store or date is missing. Equal to ``sales_fact`` against a
+    dimension built from the same staging, without the join.
+    """
+    loaded = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    return (staged.withColumns({"sales_sk": store_key(), "loaded_at": loaded})
+            .withColumn("store_sk", F.col("sales_sk"))
+            .select(*FACT_COLUMNS))
+
+
 def sales_fact(staged: DataFrame, versions: DataFrame, loaded_at=None) -> DataFrame:
     """Weekly sales fact: one row per staged row, keyed to its store version."""
     return fact_with_versions(staged, versions, loaded_at).select(*FACT_COLUMNS)
