@@ -36,11 +36,6 @@ def sales_fact(spark, tables_dir) -> DataFrame:
     return _p(spark, tables_dir).fact_joined
 
 
-def refresh_feed_lines(spark, tables_dir) -> DataFrame:
-    """The current feed computed in one pass (the merge job's end state)."""
-    return staging.refresh_current_feed(_p(spark, tables_dir).feed)
-
-
 # --- marts -------------------------------------------------------------------
 def monthly_sales(spark, tables_dir) -> DataFrame:
     return _p(spark, tables_dir).monthly

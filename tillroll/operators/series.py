@@ -23,14 +23,6 @@ def entity_window(key: str = "store_id") -> WindowSpec:
     return Window.partitionBy(key)
 
 
-def previous(c: str, w: WindowSpec, offset: int = 1) -> Column:
-    return F.lag(F.col(c), offset).over(w)
-
-
-def following(c: str, w: WindowSpec, offset: int = 1) -> Column:
-    return F.lead(F.col(c), offset).over(w)
-
-
 def trailing_frame(w: WindowSpec, n: int, include_current: bool = False) -> WindowSpec:
     """Up to n rows ending just before (or at) the current one."""
     return w.rowsBetween(-(n - 1), 0) if include_current else w.rowsBetween(-n, -1)

@@ -56,11 +56,6 @@ class Panel:
     def calendar(self) -> DataFrame:
         return warehouse.trading_calendar(self.staged)
 
-    @cached_property
-    def fact_wide(self) -> DataFrame:
-        """All fact rows with their version's attributes."""
-        return warehouse.fact_with_versions(self.staged, self.versions, self.loaded_at)
-
     @cached_property
     def fact(self) -> DataFrame:
         """The fact as the analyses read it: version keys resolved by definition."""

@@ -28,11 +28,6 @@ NEUTRAL = "Normal / Neutral"
 TREND_TYPES = [RESILIENT, VULNERABLE, NEUTRAL]
 FUEL_BUCKETS = [">10%", "5-10%", "<=5%"]
 
-MONTHLY_COLUMNS = ["year_num", "month_num", "year_month", "total_monthly_sales",
-                   "weeks_in_month", "active_stores", "avg_weekly_sales_in_month",
-                   "is_partial_month"]
-
-
 def monthly_sales(fact: DataFrame) -> DataFrame:
     """Network rollup of valid sales per calendar month, marking partly covered months.
 

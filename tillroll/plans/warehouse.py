@@ -139,12 +139,6 @@ def sales_fact(staged: DataFrame, versions: DataFrame, loaded_at=None) -> DataFr
     return fact_with_versions(staged, versions, loaded_at).select(*FACT_COLUMNS)
 
 
-def valid_keyed(fact_wide: DataFrame) -> DataFrame:
-    """Fact rows the marts score: valid sales with a store and a date."""
-    return fact_wide.filter(~F.col("is_invalid_sales") & F.col("store_id").isNotNull()
-                            & F.col("partition_date").isNotNull())
-
-
 def versions_as_of(versions: DataFrame, as_of: str) -> DataFrame:
     """Each store's version in force on a date (at most one per store)."""
     a = F.lit(str(as_of)).cast("date")
