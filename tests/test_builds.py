@@ -125,7 +125,9 @@ def test_store_series_share_one_exchange_and_stay_in_the_jvm(spark, small, name)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     store_exchanges = [line for line in plan.splitlines()
-                       if "Exchange hashpartitioning(store_id" in line and "ReusedExchange" not in line]
+                       if ("Exchange hashpartitioning(store_id" in line
+                           or "Exchange hashpartitioning(_store_part" in line)
+                       and "ReusedExchange" not in line]
     # one shuffle of the feed; a second use of it (fuel buckets) reads the same shuffle
     assert len(store_exchanges) == 1, plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):

@@ -81,7 +81,7 @@ def test_unkeyed_lines_never_pile_into_one_task(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "source_file string, line_no long, batch_id long, received_at timestamp, "
                                + ", ".join(f"{c} string" for c in FEED_SOURCE_COLUMNS))
-    unkeyed = staging.unkeyed_lines(staging.parse_keys(df))
+    unkeyed = staging.current_lines(staging.parse_keys(df)).filter(F.col("store_id").isNull())
     # measure the hash spread itself, not adaptive merging of tiny partitions
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -11,10 +11,10 @@ Pipeline, per delivered line:
    the greatest (batch_id, line_no) remain. Lines without a store or date
    can't be matched and all stay.
 
-Keyed lines are hash-partitioned by store once; the supersede window, the
-copy removal and every later per-store window (dimension, fact, marts) reuse
-that partitioning. Unkeyed lines take a separate, small path so they never
-form one hot partition.
+All lines are hash-partitioned by store once (lines without a store are
+spread by file and line, so they never form one hot partition); the
+supersede window, the copy removal and every later per-store window
+(dimension, fact, marts) reuse that partitioning, and the feed is read once.
 """
 
 from __future__ import annotations
@@ -68,38 +68,52 @@ def _is_keyed():
     return F.col("store_id").isNotNull() & F.col("partition_date").isNotNull()
 
 
-def current_keyed(lines: DataFrame) -> DataFrame:
-    """Keyed lines not superseded by a later delivery of their store-week.
+# Partition key of a line: its store, or for a line without a store a value
+# spread by a hash of (source_file, line_no), so such lines never form one
+# hot partition. Collisions with real store numbers only share a task.
+_PART = "_store_part"
 
-    Output is hash-partitioned by store_id, which downstream per-store
-    windows reuse.
+
+def _store_part():
+    spread = F.lit(-1) - F.pmod(F.xxhash64("source_file", "line_no"), F.lit(1 << 30))
+    return F.coalesce(F.col("store_id"), spread)
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """Every line still in force, in one pass, partitioned by store.
+
+    Lines are shuffled once on their store (lines without a store spread by
+    file and line). Keyed lines keep only the greatest (batch_id, line_no)
+    per store-week; unkeyed lines are never superseded. Copies of a line
+    share their partition and are removed there. The result keeps a hidden
+    partition column that ``keyed_current`` turns back into ``store_id``.
     """
-    latest = F.max(F.struct("batch_id", "line_no")).over(
-        Window.partitionBy("store_id", "partition_date"))
-    return (lines.filter(_is_keyed())
-            .repartition("store_id")
+    keyed = _is_keyed()
+    latest = F.max(F.when(keyed, F.struct("batch_id", "line_no"))).over(
+        Window.partitionBy(_PART, "partition_date"))
+    return (lines.withColumn(_PART, _store_part())
+            .repartition(_PART)
             .withColumn("_latest", latest)
-            .filter((F.col("_latest.batch_id") == F.col("batch_id"))
-                    & (F.col("_latest.line_no") == F.col("line_no")))
+            .filter(~keyed | ((F.col("_latest.batch_id") == F.col("batch_id"))
+                              & (F.col("_latest.line_no") == F.col("line_no"))))
             .drop("_latest")
-            # copies of a line share store and date, so this keeps the partitioning
-            .dropDuplicates(["store_id", "partition_date", "source_file", "line_no"]))
-
+            # copies of a line share its partition key, so this keeps the partitioning
+            .dropDuplicates([_PART, "source_file", "line_no"]))
 
-def unkeyed_lines(lines: DataFrame) -> DataFrame:
-    """Lines without a parsed store or date: never superseded, each line once."""
-    return (lines.filter(~_is_keyed())
-            .dropDuplicates(["source_file", "line_no"]))
 
+def keyed_current(current: DataFrame) -> DataFrame:
+    """Keyed lines of ``current_lines``, hash-partitioned by ``store_id``.
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """Every line still in force: keyed survivors plus all unkeyed lines."""
-    return current_keyed(lines).unionByName(unkeyed_lines(lines))
+    For keyed lines the partition key is the store, so renaming it to
+    ``store_id`` keeps the partitioning that later per-store windows reuse.
+    """
+    return (current.filter(_is_keyed())
+            .drop("store_id").withColumnRenamed(_PART, "store_id"))
 
 
 def stage_keyed(feed: DataFrame) -> DataFrame:
     """Staged rows with a store and a date, partitioned by store."""
-    return current_keyed(parse_lines(feed)).select(*STAGE_COLUMNS)
+    return keyed_current(current_lines(parse_lines(feed))).select(*STAGE_COLUMNS)
 
 
 def stage_sales(feed: DataFrame) -> DataFrame:
