@@ -250,3 +250,32 @@ def test_checks_find_planted_faults(spark):
     assert ("store_versions", "valid_from_before_valid_to") in failed
     assert ("stage_sales", "friday_dates") in failed
     assert ("store_regions", "accepted_values:region_name") in failed
+
+
+# --- reporting gaps and date repair ----------------------------------------------
+def test_cadence_gaps_and_date_repair_candidates(spark):
+    from tillroll.plans import analyses
+
+    def store(s, cpi_row, gaps=(1,), extra=()):
+        weeks = fridays("2019-02-01", 4)
+        rows = [line(store=s, date=d, cpi=str(130 + 2 * i), unemployment=str(5 + 0.2 * i),
+                     source_file=f"s{s}.csv", line_no=i + 1)
+                for i, d in enumerate(weeks) if i not in gaps]
+        # made-up unparseable date text for the test
+        rows.append(line(store=s, date="week six", cpi=cpi_row, unemployment="5.2",
+                         source_file=f"s{s}.csv", line_no=9))
+        return rows + list(extra)
+
+    rows = (store("1", "131") + store("2", "140") + store("3", None)
+            + store("4", "131", gaps=(1, 2))
+            + [line(store="5", date=d, source_file="s5.csv", line_no=i + 1)
+               for i, d in enumerate(["01/02/2019", "07/02/2019", "15/02/2019"])])
+    p = panel(spark, rows)
+    gaps = analyses.cadence_gaps(p.staged_keyed)
+    got_gaps = sorted((r.store_id, r.missing_date) for r in gaps.collect())
+    assert got_gaps == [(1, D(2019, 2, 8)), (2, D(2019, 2, 8)), (3, D(2019, 2, 8)),
+                        (4, D(2019, 2, 8)), (4, D(2019, 2, 15)), (5, D(2019, 2, 8))]
+    cands = {r.store_id: r for r in analyses.date_repair_candidates(p.staged, gaps).collect()}
+    assert set(cands) == {1, 2, 3}
+    assert cands[1].proposed_date == D(2019, 2, 8) and cands[1].line_no == 9
+    assert (cands[1].corroborated, cands[2].corroborated, cands[3].corroborated) == (True, False, None)
