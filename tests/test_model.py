@@ -279,3 +279,36 @@ def test_cadence_gaps_and_date_repair_candidates(spark):
     assert set(cands) == {1, 2, 3}
     assert cands[1].proposed_date == D(2019, 2, 8) and cands[1].line_no == 9
     assert (cands[1].corroborated, cands[2].corroborated, cands[3].corroborated) == (True, False, None)
+
+
+# --- report edge cases -----------------------------------------------------------
+def test_report_edge_cases(spark):
+    from tillroll.plans import analyses, audits, dashboard
+
+    trend = spark.createDataFrame(
+        [(D(2019, 2, 1), 100.0, 0, 0), (D(2019, 2, 8), 100.0, 0, 0), (D(2019, 2, 15), 100.0, 1, 1),
+         (D(2019, 2, 22), 200.0, 0, 0), (D(2019, 3, 1), 50.0, 1, 1)],
+        "partition_date date, total_weekly_sales double, source_flagged_holiday long, "
+        "is_trading_peak_week long")
+    verdicts = {r.partition_date: r.verdict for r in analyses.holiday_flag_audit(trend).collect()}
+    assert verdicts[D(2019, 2, 22)] == "unflagged peak" and verdicts[D(2019, 3, 1)] == "flagged low"
+    # the mean week is 110, so a flagged week of 100 is low too; unflagged 100 is consistent
+    assert verdicts[D(2019, 2, 15)] == "flagged low" and verdicts[D(2019, 2, 1)] == "consistent"
+
+    p = panel(spark, series("1", "2019-02-01", [100, 120]))
+    ptd = analyses.period_to_date(p.fact, "2018-06-30").collect()[0]
+    assert (ptd.mtd_sales, ptd.mtd_weeks, ptd.ytd_sales, ptd.ytd_weeks) == (0.0, 0, 0.0, 0)
+    ptd = analyses.period_to_date(p.fact, "2019-02-10").collect()[0]
+    assert (ptd.mtd_sales, ptd.mtd_weeks, ptd.ytd_sales, ptd.ytd_weeks) == (220.0, 2, 220.0, 2)
+
+    one_year = spark.createDataFrame([(2019, 2, 220.0, 110.0)],
+                                     "year_num long, weeks_in_window long, total_sales double, "
+                                     "avg_sales_per_store_week double")
+    assert dashboard.like_for_like_growth(one_year).count() == 0
+    assert dashboard.fuel_headline(p.fuel.limit(0).select(
+        "store_id", "sales_growth_pct")).count() == 0
+
+    none = audits.store_resilience(p.resilience, store=999).collect()
+    assert [tuple(r) for r in none] == [(0, None, None)]
+    card = audits.fuel_scorecard(p.fuel).collect()[0]
+    assert (card.n_store_weeks, card.mean_sales_growth_pct, card.pct_resilient) == (0, None, None)
