@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from feed import feed, fridays, line, panel, series
+from feed import RECEIVED, feed, fridays, line, panel, series
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import point_in_time_join
@@ -312,3 +312,24 @@ def test_report_edge_cases(spark):
     assert [tuple(r) for r in none] == [(0, None, None)]
     card = audits.fuel_scorecard(p.fuel).collect()[0]
     assert (card.n_store_weeks, card.mean_sales_growth_pct, card.pct_resilient) == (0, None, None)
+
+
+# --- delivery reconciliation -----------------------------------------------------
+def test_reconciliation_statuses(spark):
+    from tillroll.plans import deliveries
+    from tillroll.sources.tables import FEED_FILES_SCHEMA
+    rows = ([line(source_file="complete.csv", line_no=i) for i in (1, 2)]
+            + [line(source_file="short.csv", line_no=1)]
+            + [line(source_file="over.csv", line_no=i) for i in (1, 2, 3)]
+            + [line(source_file="reloaded.csv", line_no=i) for i in (1, 2, 1, 2)]
+            + [line(source_file="unlisted.csv", line_no=1, batch_id=7)])
+    manifest = spark.createDataFrame(
+        [(name, 1, RECEIVED, n) for name, n in
+         [("complete.csv", 2), ("short.csv", 3), ("over.csv", 2), ("reloaded.csv", 2), ("missing.csv", 4)]],
+        FEED_FILES_SCHEMA)
+    got = {r.source_file: (r.batch_id, r.declared_lines, r.landed_lines, r.repeated_lines, r.status)
+           for r in deliveries.validate_deliveries(feed(spark, rows), manifest).collect()}
+    assert got == {
+        "complete.csv": (1, 2, 2, 0, "complete"), "short.csv": (1, 3, 1, 0, "short"),
+        "over.csv": (1, 2, 3, 0, "over"), "reloaded.csv": (1, 2, 2, 2, "complete"),
+        "missing.csv": (1, 4, 0, 0, "missing"), "unlisted.csv": (7, None, 1, 0, "unlisted")}
