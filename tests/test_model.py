@@ -333,3 +333,21 @@ def test_reconciliation_statuses(spark):
         "complete.csv": (1, 2, 2, 0, "complete"), "short.csv": (1, 3, 1, 0, "short"),
         "over.csv": (1, 2, 3, 0, "over"), "reloaded.csv": (1, 2, 2, 2, "complete"),
         "missing.csv": (1, 4, 0, 0, "missing"), "unlisted.csv": (7, None, 1, 0, "unlisted")}
+
+
+def test_extremes_with_fewer_events_than_k(spark):
+    from tillroll.plans import dashboard, extracts
+    sales = [100, 90, 100, 100, 100, 100, 80, 120, 130, 140, 150, 70, 90, 100, 110, 120]
+    p = panel(spark, series("1", "2019-02-01", sales))
+    events = p.comebacks.collect()
+    ext = extracts.comeback_extremes(p.comebacks).collect()
+    # dips at weeks 2 and 7 and 12, and three flat weeks (flat counts as not rising)
+    assert len(events) == 6 and len(ext) == 4 * len(events)
+    assert {(r.label, r.ranked_by) for r in ext} == {
+        ("Comeback King", "absolute"), ("Fail King", "absolute"),
+        ("Comeback King", "relative"), ("Fail King", "relative")}
+    best = dashboard.comeback_leaderboard(extracts.comeback_extremes(p.comebacks)).collect()
+    assert best[0].absolute_comeback_growth == max(e.absolute_comeback_growth for e in events)
+    worst = dashboard.comeback_leaderboard(extracts.comeback_extremes(p.comebacks),
+                                           label="Fail King", ranked_by="relative", n=2).collect()
+    assert [r.pct_comeback_growth for r in worst] == sorted(e.pct_comeback_growth for e in events)[:2]
