@@ -8,7 +8,6 @@ written state with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,8 +76,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for one run of one job, below the shared folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "tillroll", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A new, unique folder for one run of one job, below the shared folder.
+
+    The path keeps the scheme of the shared folder, so every executor resolves
+    it to the same file system.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
