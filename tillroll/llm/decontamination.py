@@ -139,7 +139,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
     """The rows of ``docs`` that share no window with the benchmark, with all their columns."""
     found = (contamination(docs, benchmark, length).where("contaminated")
              .select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_doc"), F.col("body").alias("_body")).distinct())
-    same = (document_key() == found["_doc"]) & (F.xxhash64(docs["text"]) == found["_body"])
+    same = (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body"))
     return docs.join(found, same, "left_anti")
 
 

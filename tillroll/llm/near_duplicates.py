@@ -234,6 +234,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
                         (component == F.col("doc")).alias("kept"))
 
 
+def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` that stand for their group, with all their columns."""
+    gone = near_duplicate_groups(docs, size, percent).where("not kept").select(
+        F.col("doc").alias("_doc"), F.col("body").alias("_body")).distinct()
+    return docs.join(gone, (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left_anti")
+
+
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(read_documents(spark, sf_dir)).drop("doc", "body")

@@ -196,7 +196,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     kept = quality_measures(docs).where("kept").select(
         F.col("doc").alias("_doc"), F.col("body").alias("_body")).distinct()
-    return docs.join(kept, (document_key() == kept["_doc"]) & (F.xxhash64(docs["text"]) == kept["_body"]), "left_semi")
+    return docs.join(kept, (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left_semi")
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
