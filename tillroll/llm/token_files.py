@@ -19,6 +19,8 @@ fails or runs twice leaves no partial file behind.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -33,7 +35,7 @@ from tillroll.llm.storage import read_documents
 from tillroll.session import work_dir
 
 BLOCK_TOKENS = 4 << 20
-REMEMBERED_WORDS = 600_000  # per task, about 120 MB
+REMEMBERED_WORDS = 500_000  # per task process, about 100 MB
 BLOCK_SCHEMA = ("part int, block int, documents long, tokens long, doc_ids array<long>, low_bits int, low binary, "
                 "high binary, ids binary")
 
@@ -69,6 +71,7 @@ class WordIds:
     """Encodes texts with a tokenizer that never looks across ASCII white space, remembering words."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -86,9 +89,20 @@ class WordIds:
         return [b"".join(map(known.__getitem__, text)) + end for text in words]
 
 
+_encoders: dict[str, WordIds] = {}
+
+
+def _encoder(definition: str) -> WordIds:
+    """One encoder per process and tokenizer, so that tasks share the words they have met."""
+    key = hashlib.sha256(definition.encode()).hexdigest()
+    if key not in _encoders:
+        _encoders[key] = WordIds(definition)
+    return _encoders[key]
+
+
 def _blocks(definition, end_id: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordIds(definition.value), end_id.to_bytes(4, "little")
+        encode, end = _encoder(definition.value), end_id.to_bytes(4, "little")
         number, part = 0, 0
         doc_ids: list = []
         ids: list[bytes] = []
