@@ -9,6 +9,7 @@ import pytest
 from compare import diff_rows
 from pyspark.sql import functions as F
 
+from tillroll.operators.upsert import read_upserted
 from tillroll import jobs
 from tillroll.panel import Panel
 from tillroll.plans import build, deliveries, staging, warehouse
@@ -68,7 +69,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
     stored = spark.read.parquet(out)
     full_panel = Panel(spark, small)
     for name, attr in build.STORE_MARTS.items():
-        kept = spark.read.parquet(os.path.join(marts_dir, name)).drop(build.BUCKET_COL)
+        kept = read_upserted(spark, os.path.join(marts_dir, name), build.BUCKET_COL).drop(build.BUCKET_COL)
         assert not diff_rows(rows(kept), rows(getattr(full_panel, attr))), name
     monthly = spark.read.parquet(os.path.join(marts_dir, "monthly_sales"))
     assert not diff_rows(rows(monthly), rows(full_panel.monthly))
@@ -96,7 +97,7 @@ def test_resumed_merges_equal_one_pass_and_reapplying_changes_nothing(spark, sma
     again = work_dir(spark, "test-current-again")
     deliveries.merge_into_current(spark, feed, os.path.join(again, "current"))
     deliveries.merge_into_current(spark, feed, os.path.join(again, "current"))
-    twice = spark.read.parquet(os.path.join(again, "current")).select(*deliveries.LANDED_COLUMNS)
+    twice = read_upserted(spark, os.path.join(again, "current"), deliveries.CURRENT_PART).select(*deliveries.LANDED_COLUMNS)
     assert not diff_rows(rows(twice), rows(one_pass))
 
 

@@ -127,8 +127,8 @@ def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, ma
     p = _panel_for(spark, tables_dir, lines)
     sinks.write_table(p.monthly, os.path.join(marts_dir, "monthly_sales"))
     for name, attr in STORE_MARTS.items():
-        (getattr(p, attr).withColumn(BUCKET_COL, store_bucket()).hint("rebalance", BUCKET_COL)
-         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(os.path.join(marts_dir, name)))
+        upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL,
+                          getattr(p, attr).withColumn(BUCKET_COL, store_bucket()), lambda _old, new: new)
 
 
 def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, later: DataFrame,

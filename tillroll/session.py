@@ -28,11 +28,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "tillroll", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    ``master=None`` keeps the master chosen by spark-submit or the defaults.
+    ``master=None`` keeps the master chosen by spark-submit or the defaults, and
+    ``shuffle_partitions=None`` the number of partitions chosen there.
     """
     if master is None and not SparkConf().contains("spark.master"):
         master = "local[*]"  # neither a caller nor spark-submit chose one
@@ -40,9 +41,10 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
     if master:
         builder = builder.master(master)
     builder = (builder
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -70,6 +72,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     return sc.getCheckpointDir()
