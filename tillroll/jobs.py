@@ -238,7 +238,7 @@ def check_seed_references(spark, tables_dir) -> DataFrame:
 
 def check_fact_references(spark, tables_dir) -> DataFrame:
     p = _p(spark, tables_dir)
-    return quality.check_fact_references(p.fact, p.versions)
+    return quality.check_fact_references(p.fact_joined, p.versions)
 
 
 def check_version_keys(spark, tables_dir) -> DataFrame:

@@ -41,7 +41,7 @@ def drops_with_weather(anomalies: DataFrame, weather: DataFrame) -> DataFrame:
 def marketing_spend_clean(spend: DataFrame) -> DataFrame:
     """Daily spend with normalised channel names, re-pulls reduced to the latest."""
     rows = (spend.filter(F.col("region_id").isNotNull())
-            .withColumn("channel", F.lower(F.trim(F.col("channel")))))
+            .withColumn("channel", F.lower(F.regexp_replace("channel", r"^\s+|\s+$", ""))))
     latest = latest_per_key(rows, ["campaign_id", "region_id", "spend_date", "channel"],
                             ["pulled_at", "spend"])
     return latest.select("campaign_id", "region_id", "spend_date", "channel", "spend",
