@@ -7,6 +7,7 @@ import os
 
 import pytest
 from compare import diff_rows
+from feed import panel, series
 from pyspark.sql import functions as F
 
 from tillroll.operators.upsert import read_upserted
@@ -30,22 +31,27 @@ def rows(df, drop=()):
 def test_build_stores_every_table_equal_to_its_job(spark, small):
     out = work_dir(spark, "test-build")
     counts = {r.table_name: r.row_count for r in build.build_warehouse(spark, small, out).collect()}
-    assert set(counts) == set(build.BUILT_TABLES)
+    assert set(counts) == set(build.TABLES)
+    root = build.built_root(spark, out)
     p = Panel(spark, small)
     for name, attr in [("stage_sales", "staged"), ("store_versions", "versions"),
                        ("trading_calendar", "calendar"), ("monthly_growth", "growth"),
                        ("sales_anomalies", "anomalies"), ("fuel_response", "fuel"),
                        ("unemployment_resilience", "resilience"), ("comeback_events", "comebacks"),
                        ("monthly_sales", "monthly")]:
-        stored = spark.read.parquet(os.path.join(out, name))
+        stored = spark.read.parquet(os.path.join(root, name))
         assert counts[name] == stored.count()
         assert not diff_rows(rows(stored), rows(getattr(p, attr))), name
-    fact = sinks.read_partitioned(spark, os.path.join(out, "sales_fact"))
+    fact = sinks.read_partitioned(spark, os.path.join(root, "sales_fact"))
     assert not diff_rows(rows(fact, ["loaded_at"]), rows(p.fact, ["loaded_at"]))
     assert fact.select("loaded_at").distinct().count() == 1
-    report = spark.read.parquet(os.path.join(out, "quality_report"))
+    report = spark.read.parquet(os.path.join(root, "quality_report"))
     assert report.count() > 100
     assert spark.table("stage_sales").count() == counts["stage_sales"]
+    reread = build.built_panel(spark, small, root)
+    assert not diff_rows(rows(jobs.extracts.top_stores(reread.fact, reread.regions)), rows(jobs.top_stores(spark, small)))
+    os.makedirs(os.path.join(out.removeprefix("file:"), "build=9"))  # made up: a later build that never finished
+    assert build.built_root(spark, out) == root
 
 
 def test_stored_fact_prunes_months(spark, small):
@@ -68,11 +74,9 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
                                             refresh_loaded_at=second, marts_dir=marts_dir).collect()
     stored = spark.read.parquet(out)
     full_panel = Panel(spark, small)
-    for name, attr in build.STORE_MARTS.items():
-        kept = read_upserted(spark, os.path.join(marts_dir, name), build.BUCKET_COL).drop(build.BUCKET_COL)
-        assert not diff_rows(rows(kept), rows(getattr(full_panel, attr))), name
-    monthly = spark.read.parquet(os.path.join(marts_dir, "monthly_sales"))
-    assert not diff_rows(rows(monthly), rows(full_panel.monthly))
+    for name in ["monthly_sales", *build.STORE_MARTS]:
+        kept = build.read_store_mart(spark, marts_dir, name)
+        assert not diff_rows(rows(kept), rows(getattr(full_panel, build.TABLES[name]))), name
     full = Panel(spark, small).fact
     assert not diff_rows(rows(stored.drop(sinks.MONTH_COL), ["loaded_at"]), rows(full, ["loaded_at"]))
     affected = {r.month_start for r in months}
@@ -112,6 +116,26 @@ def test_export_reports_each_extract_and_survives_a_failure(spark, small):
     assert sum(1 for v in status.values() if v[1] == "ok") == 10
 
 
+def test_refresh_updates_what_new_weeks_change_in_other_stores(spark):
+    """A store without news still gets new bucket sizes and whole months; lines without a store count too."""
+    weeks = [100.0 + 3 * i for i in range(13)]
+    fuel = ["2.0", "2.2"] * 7
+    quiet = series("1", "2019-01-04", weeks[:8], fuel=fuel[:8])
+    busy = series("2", "2019-01-04", weeks, fuel=fuel[:13])
+    nameless = series("no store", "2019-01-04", weeks)
+    p = panel(spark, quiet + busy + nameless)
+    later = p.feed.filter("batch_id > 7")
+    marts_dir = work_dir(spark, "test-refresh")
+    # the regions aren't read by these marts, so no tables folder is needed
+    build.write_store_marts(spark, "unused", p.feed.filter("batch_id <= 7"), marts_dir)
+    want = panel(spark, [r for r in quiet if r[2] <= 7] + busy + nameless)
+    build.refresh_store_marts(spark, "unused", want.feed, later.filter("Store <> '1'"), marts_dir)
+    for name in ["monthly_sales", *build.STORE_MARTS]:
+        assert not diff_rows(rows(build.read_store_mart(spark, marts_dir, name)),
+                             rows(getattr(want, build.TABLES[name]))), name
+    assert build.read_store_mart(spark, marts_dir, "monthly_growth").filter("store_id is null").count() > 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -140,7 +164,7 @@ def test_every_table_job_plans_without_python(spark, small):
             "refresh_current_feed", "quality_report", "store_size_ranks"}
     names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
              and getattr(getattr(jobs, n), "__module__", "") == "tillroll.jobs"
-             and n not in skip and n not in {"extract_frames", "built_tables"}]
+             and n not in skip and n not in {"extract_frames", "check_star_schema", "store_year_on_year"}]
     for name in names:
         plan = _plan(getattr(jobs, name)(spark, small))
         assert "EvalPython" not in plan and "InPandas" not in plan, name

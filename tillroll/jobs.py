@@ -8,23 +8,52 @@ below the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.panel import Panel
-from tillroll.plans import analyses, audits, dashboard, extracts, quality, side_feeds, staging
+from tillroll.plans import (analyses, audits, build, dashboard, deliveries, explanations, extracts, quality, side_feeds,
+                            staging, store_trends)
+from tillroll.plans.warehouse import FACT_COLUMNS, versions_as_of
+from tillroll.session import ensure_checkpoint_dir, work_dir
+from tillroll.sources import sinks
+from tillroll.sources.extracts import TAILS_SCHEMA, read_extract, write_extract
+from tillroll.sources.extracts import export_extracts as export
 
 
 def _p(spark: SparkSession, tables_dir: str) -> Panel:
     return Panel(spark, tables_dir)
 
 
+def _once(df: DataFrame, name: str) -> DataFrame:
+    """A table that a report reads several times, computed once."""
+    return sinks.stash(df, work_dir(df.sparkSession, name))
+
+
+def _warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where this session keeps the warehouse built from ``tables_dir``."""
+    return f"{ensure_checkpoint_dir(spark)}/tillroll/warehouse-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+
+
+def _built(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the stored warehouse; builds it first if there is none."""
+    out_dir = _warehouse_dir(spark, tables_dir)
+    if build.built_root(spark, out_dir) is None:
+        build.build_warehouse(spark, tables_dir, out_dir)
+    return build.built_root(spark, out_dir)
+
+
 # --- staging and warehouse ---------------------------------------------------
 def stage_sales(spark, tables_dir) -> DataFrame:
     return staging.publish_view(_p(spark, tables_dir).staged, "stage_sales")
 
 
 def store_versions(spark, tables_dir) -> DataFrame:
-    return _p(spark, tables_dir).versions
+    """The store dimension, stored clustered by store."""
+    path = work_dir(spark, "store_versions")
+    sinks.write_clustered(_p(spark, tables_dir).versions, path)
+    return spark.read.parquet(path)
 
 
 def trading_calendar(spark, tables_dir) -> DataFrame:
@@ -32,8 +61,10 @@ def trading_calendar(spark, tables_dir) -> DataFrame:
 
 
 def sales_fact(spark, tables_dir) -> DataFrame:
-    """The fact keyed to the store dimension through the point-in-time join."""
-    return _p(spark, tables_dir).fact_joined
+    """The fact keyed to the store dimension as of each week, stored by month and clustered by store."""
+    path = work_dir(spark, "sales_fact")
+    sinks.write_partitioned(_p(spark, tables_dir).fact_joined, path)
+    return sinks.read_partitioned(spark, path).select(*FACT_COLUMNS)
 
 
 # --- marts -------------------------------------------------------------------
@@ -67,7 +98,7 @@ def high_unemployment_weeks(spark, tables_dir) -> DataFrame:
 
 
 def comeback_extremes(spark, tables_dir) -> DataFrame:
-    return extracts.comeback_extremes(_p(spark, tables_dir).comebacks)
+    return extracts.comeback_extremes(_once(_p(spark, tables_dir).comebacks, "comebacks"))
 
 
 def anomaly_tails(spark, tables_dir) -> DataFrame:
@@ -171,7 +202,7 @@ def worst_comebacks(spark, tables_dir) -> DataFrame:
 
 def ranking_size_bias(spark, tables_dir) -> DataFrame:
     p = _p(spark, tables_dir)
-    return audits.ranking_size_bias(p.staged, p.comebacks)
+    return audits.ranking_size_bias(_once(audits.store_totals(p.staged), "store_totals"), _once(p.comebacks, "comebacks"))
 
 
 def fuel_evidence(spark, tables_dir) -> DataFrame:
@@ -247,7 +278,7 @@ def check_version_keys(spark, tables_dir) -> DataFrame:
 
 def check_accepted_values(spark, tables_dir) -> DataFrame:
     p = _p(spark, tables_dir)
-    return quality.check_accepted_values(p.staged, p.regions, p.anomalies, p.fuel)
+    return quality.check_accepted_values(p.staged, p.regions, p.anomalies, _once(p.fuel_rows, "fuel_rows"))
 
 
 def check_ranges(spark, tables_dir) -> DataFrame:
@@ -255,31 +286,20 @@ def check_ranges(spark, tables_dir) -> DataFrame:
     return quality.check_ranges(p.calendar, p.monthly)
 
 
-def built_tables(p: Panel) -> dict[str, DataFrame]:
-    """The tables of a full build, by name (staging, dimensions, fact, marts)."""
-    return {
-        "stage_sales": p.staged, "store_regions": p.regions, "store_versions": p.versions,
-        "trading_calendar": p.calendar, "sales_fact": p.fact, "monthly_sales": p.monthly,
-        "monthly_growth": p.growth, "sales_anomalies": p.anomalies,
-        "comeback_events": p.comebacks, "fuel_response": p.fuel,
-        "unemployment_resilience": p.resilience,
-    }
+def check_star_schema(spark, tables_dir) -> DataFrame:
+    """Grain, key, dates, codes and regions of the stored fact and dimension."""
+    p = build.built_panel(spark, tables_dir, _built(spark, tables_dir))
+    return quality.check_star_schema(p.fact, p.versions, p.calendar)
 
 
-def quality_report(spark, tables_dir) -> DataFrame:
-    """The check suite over freshly built tables, each materialised once.
+def _materialised(spark, tables_dir, purpose) -> Panel:
+    root = work_dir(spark, purpose)
+    return build.materialise(spark, tables_dir, lambda name, df: sinks.stash(df, f"{root}/{name}"))
 
-    Every check reads its table from a stored copy instead of rebuilding it
-    from the feed, as the suite reads stored tables after a build.
-    """
-    import os
 
-    from tillroll.plans.build import materialise
-    from tillroll.session import work_dir
-    from tillroll.sources.sinks import stash
-    root = work_dir(spark, "checked")
-    tables = materialise(spark, tables_dir, lambda name, df: stash(df, os.path.join(root, name)))
-    return quality.quality_report(tables)
+def quality_report(spark, tables_dir) -> DataFrame:
+    """The check suite over freshly built tables, each materialised once."""
+    return quality.quality_report(build.named_tables(_materialised(spark, tables_dir, "checked")))
 
 
 # --- dashboard figures -------------------------------------------------------
@@ -338,9 +358,7 @@ def period_to_date(spark, tables_dir) -> DataFrame:
 
 
 def store_size_ranks(spark, tables_dir) -> DataFrame:
-    from tillroll.session import work_dir
-    from tillroll.sources.sinks import stash
-    totals = stash(audits.store_totals(_p(spark, tables_dir).staged), work_dir(spark, "store_totals"))
+    totals = _once(audits.store_totals(_p(spark, tables_dir).staged), "store_totals")
     return analyses.store_size_ranks(totals)
 
 
@@ -350,10 +368,59 @@ def region_weekly_sales(spark, tables_dir) -> DataFrame:
 
 
 def store_attributes_as_of(spark, tables_dir, as_of: str = "2023-06-30") -> DataFrame:
-    from tillroll.plans.warehouse import versions_as_of
     return versions_as_of(_p(spark, tables_dir).versions, as_of)
 
 
+# --- stores and regions over time ----------------------------------------------
+def store_cadence_summary(spark, tables_dir) -> DataFrame:
+    return store_trends.store_cadence_summary(_p(spark, tables_dir).staged)
+
+
+def weekly_trend_by_region(spark, tables_dir) -> DataFrame:
+    p = _p(spark, tables_dir)
+    return store_trends.weekly_trend_by_region(p.fact, p.regions, p.calendar)
+
+
+def seasonally_adjusted_sales(spark, tables_dir) -> DataFrame:
+    return store_trends.seasonally_adjusted_sales(_p(spark, tables_dir).scored)
+
+
+def fuel_elasticity(spark, tables_dir) -> DataFrame:
+    return store_trends.fuel_elasticity(_p(spark, tables_dir).fuel_rows)
+
+
+def store_year_on_year(spark, tables_dir, first: str = "2025-07-01", last: str = "2025-09-30") -> DataFrame:
+    """A period against the year before, from the months of the stored fact that hold them."""
+    root = _built(spark, tables_dir)
+    fact = sinks.read_periods(spark, f"{root}/sales_fact", [(first, last), store_trends.year_before(first, last)])
+    return store_trends.store_year_on_year(fact, spark.read.parquet(f"{root}/store_versions"), first, last)
+
+
+def store_sales_forecast(spark, tables_dir, cutoff: str = "2025-09-19") -> DataFrame:
+    return store_trends.store_sales_forecast(_p(spark, tables_dir).scored, cutoff)
+
+
+# --- what explains abnormal weeks ------------------------------------------------
+def promo_pressure_anomalies(spark, tables_dir) -> DataFrame:
+    p = _p(spark, tables_dir)
+    return explanations.promo_pressure_anomalies(p.anomalies, p.regions, price_checks_clean(spark, tables_dir))
+
+
+def weather_adjusted_anomalies(spark, tables_dir) -> DataFrame:
+    return explanations.weather_adjusted_anomalies(_p(spark, tables_dir).scored, latest_weather(spark, tables_dir))
+
+
+def investigation_queue(spark, tables_dir) -> DataFrame:
+    p = _p(spark, tables_dir)
+    return explanations.investigation_queue(p.scored, p.regions, p.calendar, latest_weather(spark, tables_dir),
+                                            price_checks_clean(spark, tables_dir),
+                                            regional_marketing_weekly(spark, tables_dir))
+
+
+def campaign_uplift(spark, tables_dir) -> DataFrame:
+    return explanations.campaign_uplift(marketing_spend_clean(spark, tables_dir), region_weekly_sales(spark, tables_dir))
+
+
 # --- side feeds --------------------------------------------------------------
 def latest_weather(spark, tables_dir) -> DataFrame:
     return side_feeds.latest_weather(_p(spark, tables_dir).table("weather_weekly"))
@@ -394,32 +461,31 @@ def competitor_markdown_rate(spark, tables_dir) -> DataFrame:
     return side_feeds.competitor_markdown_rate(price_checks_clean(spark, tables_dir))
 
 
+def price_unit_errors(spark, tables_dir) -> DataFrame:
+    """Prices typed in cents; all prices are stored with these repaired."""
+    repaired = _once(side_feeds.repair_price_units(price_checks_clean(spark, tables_dir)), "repaired_prices")
+    return side_feeds.price_unit_errors(repaired)
+
+
 # --- jobs that store tables --------------------------------------------------
 def build_warehouse(spark, tables_dir) -> DataFrame:
-    """Full refresh of every table into a new folder below the checkpoint folder."""
-    from tillroll.plans import build
-    from tillroll.session import work_dir
-    return build.build_warehouse(spark, tables_dir, work_dir(spark, "warehouse"))
+    """Full refresh of every table, replacing the session's build before."""
+    return build.build_warehouse(spark, tables_dir, _warehouse_dir(spark, tables_dir))
 
 
 def incremental_fact_refresh(spark, tables_dir, cut: int = 300) -> DataFrame:
-    from tillroll.plans import build
-    from tillroll.session import work_dir
     root = work_dir(spark, "incremental")
     return build.incremental_fact_refresh(spark, tables_dir, f"{root}/sales_fact", cut,
                                           marts_dir=f"{root}/marts")
 
 
 def export_extracts(spark, tables_dir) -> DataFrame:
-    from tillroll.session import work_dir
-    from tillroll.sources.extracts import export_extracts as export
-    return export(spark, extract_frames(_p(spark, tables_dir)), work_dir(spark, "extracts"))
+    """The ten reporting extracts as CSV, from marts that are built once."""
+    return export(spark, extract_frames(_materialised(spark, tables_dir, "exported")), work_dir(spark, "extracts"))
 
 
 def extract_roundtrip(spark, tables_dir) -> DataFrame:
     """Write the anomaly tails as CSV and read them back typed, as a dashboard would."""
-    from tillroll.session import work_dir
-    from tillroll.sources.extracts import TAILS_SCHEMA, read_extract, write_extract
     path = work_dir(spark, "anomaly_tails")
     write_extract(anomaly_tails(spark, tables_dir), path)
     return read_extract(spark, path, TAILS_SCHEMA, key="store_id")
@@ -427,8 +493,6 @@ def extract_roundtrip(spark, tables_dir) -> DataFrame:
 
 def refresh_current_feed(spark, tables_dir, first_stop: int = 180) -> DataFrame:
     """Merge all delivered batches into the current feed, stopping once and resuming."""
-    from tillroll.plans import deliveries
-    from tillroll.session import work_dir
     state = work_dir(spark, "current_feed")
     feed = _p(spark, tables_dir).feed
     deliveries.refresh_current_feed(spark, feed, state, stop_after=first_stop)
@@ -436,6 +500,6 @@ def refresh_current_feed(spark, tables_dir, first_stop: int = 180) -> DataFrame:
 
 
 def validate_deliveries(spark, tables_dir) -> DataFrame:
-    from tillroll.plans import deliveries
     p = _p(spark, tables_dir)
-    return deliveries.validate_deliveries(p.feed, p.table("feed_files"))
+    return deliveries.write_reconciliation(deliveries.validate_deliveries(p.feed, p.table("feed_files")),
+                                           work_dir(spark, "reconciliation"))

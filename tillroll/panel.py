@@ -84,6 +84,14 @@ class Panel:
     def growth(self) -> DataFrame:
         return marts.monthly_growth(self.fact, self.monthly)
 
+    @cached_property
+    def growth_rows(self) -> DataFrame:
+        return marts.growth_rows(self.fact)
+
+    @cached_property
+    def fuel_rows(self) -> DataFrame:
+        return marts.fuel_rows(self.scored)
+
     @cached_property
     def anomalies(self) -> DataFrame:
         return marts.sales_anomalies(self.scored)

@@ -129,12 +129,13 @@ def store_totals(staged: DataFrame) -> DataFrame:
             .groupBy("store_id").agg(F.sum("weekly_sales_amount_vnd").alias("total_sales")))
 
 
-def ranking_size_bias(staged: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
+def ranking_size_bias(totals: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
     """Mean size rank of the distinct stores leading each comeback ranking.
 
     Only the leaders' ranks are needed: each is 1 + the number of stores
     with a larger total. The leader list has at most 2k stores, so it is
-    broadcast against the per-store totals and the comparison is counted.
+    broadcast against the per-store totals and the comparison is counted. Pass
+    stored ``totals``, so that a store is compared with one value of itself.
     """
     tie = ["store_id", "comeback_start_date"]
     leaders = (top_k(events, k, [F.col("absolute_comeback_growth").desc(), *tie])
@@ -142,7 +143,6 @@ def ranking_size_bias(staged: DataFrame, events: DataFrame, k: int = 10) -> Data
                .unionByName(top_k(events, k, [F.col("pct_comeback_growth").desc_nulls_last(), *tie])
                             .select("store_id", F.lit("relative").alias("ranking")))
                .distinct())
-    totals = store_totals(staged)
     leader_totals = leaders.join(totals, "store_id").select(
         "ranking", "store_id", F.col("total_sales").alias("_own"))
     larger = (totals.select(F.col("total_sales").alias("_other"))

@@ -10,31 +10,44 @@ only the fact months they touch.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import parsing as P
-from tillroll.operators.upsert import store_bucket, upsert_partitions
+from tillroll.operators.upsert import path_exists, read_upserted, store_bucket, upsert_partitions
 from tillroll.panel import Panel
-from tillroll.plans import quality, staging, warehouse
+from tillroll.plans import marts, quality, staging, warehouse
 from tillroll.sources import sinks
 
-BUILT_TABLES = ["stage_sales", "store_versions", "trading_calendar", "sales_fact",
-                "monthly_sales", "monthly_growth", "sales_anomalies", "comeback_events",
-                "fuel_response", "unemployment_resilience"]
+# Each stored table, and the Panel attribute that builds it.
+TABLES = {"stage_sales": "staged", "store_versions": "versions", "trading_calendar": "calendar",
+          "sales_fact": "fact", "monthly_sales": "monthly", "monthly_growth": "growth",
+          "sales_anomalies": "anomalies", "comeback_events": "comebacks", "fuel_response": "fuel",
+          "unemployment_resilience": "resilience"}
 
 ROW_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("store_id").isNotNull() & F.col("partition_date").isNotNull())
+def _read_staged(panel: Panel, staged: DataFrame) -> None:
+    """Let a panel derive its tables from stored staging instead of the raw feed."""
+    panel.staged = staged
+    panel.staged_keyed = staged.filter(F.col("store_id").isNotNull()
+                                       & F.col("partition_date").isNotNull()).repartition("store_id")
+    panel.staged_valid_keyed = panel.staged_keyed.filter(~F.col("is_invalid_sales"))
 
 
-def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) -> dict[str, DataFrame]:
-    """Build every table once, each derived from the stored copy of the ones before.
+def named_tables(panel: Panel) -> dict[str, DataFrame]:
+    """The tables that the declared checks read, by name."""
+    return {"store_regions": panel.regions} | {name: getattr(panel, attr) for name, attr in TABLES.items()}
+
+
+def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) -> Panel:
+    """A panel whose tables are built once, each from the stored copy of the ones before.
 
     ``store(name, df)`` persists a table and returns a DataFrame reading it
     back (a written table, or a checkpoint). Staging is computed once; the
@@ -44,8 +57,7 @@ def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) ->
     p = Panel(spark, tables_dir, loaded_at)
     b = Panel(spark, tables_dir, loaded_at)
     b.staged = store("stage_sales", p.staged)
-    b.staged_keyed = _keyed(b.staged).repartition("store_id")
-    b.staged_valid_keyed = b.staged_keyed.filter(~F.col("is_invalid_sales"))
+    _read_staged(b, b.staged)
     b.versions = store("store_versions", b.versions)
     b.calendar = store("trading_calendar", b.calendar)
     # the stored fact is keyed against the stored dimension by the as-of join
@@ -56,43 +68,63 @@ def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) ->
     b.comebacks = store("comeback_events", b.comebacks)
     b.fuel = store("fuel_response", b.fuel)
     b.resilience = store("unemployment_resilience", b.resilience)
-    return {
-        "stage_sales": b.staged, "store_regions": b.regions, "store_versions": b.versions,
-        "trading_calendar": b.calendar, "sales_fact": b.fact, "monthly_sales": b.monthly,
-        "monthly_growth": b.growth, "sales_anomalies": b.anomalies,
-        "comeback_events": b.comebacks, "fuel_response": b.fuel,
-        "unemployment_resilience": b.resilience,
-    }
+    return b
+
+
+def _read_built(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if name == "sales_fact":
+        return sinks.read_partitioned(spark, f"{root}/{name}").select(*warehouse.FACT_COLUMNS)
+    return spark.read.parquet(f"{root}/{name}")
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, out_dir: str,
                     loaded_at=None) -> DataFrame:
     """Stage, build dimensions, fact and marts, run the checks; store every table.
 
-    Each table replaces its previous build under ``out_dir/<name>``: the fact
-    partitioned by month and sorted by store, the store dimension range-
-    partitioned and sorted by store, staging also published as a view.
-    Returns (table_name, row_count) per built table; the quality report is
-    stored beside the tables under ``quality_report``.
+    The fact is partitioned by month and sorted by store, the store dimension
+    range-partitioned and sorted by store, staging also published as a view. A
+    build has a folder of its own and replaces the one before it when it is
+    finished, so readers never see half of one. Returns (table_name, row_count)
+    per built table; the quality report is stored beside the tables.
     """
+    build = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    root = f"{out_dir}/build={build}"
+
     def store(name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(out_dir, name)
+        path = f"{root}/{name}"
         if name == "sales_fact":
             sinks.write_partitioned(df, path)
-            return sinks.read_partitioned(spark, path).select(*warehouse.FACT_COLUMNS)
-        if name == "store_versions":
+        elif name == "store_versions":
             sinks.write_clustered(df, path)
         else:
             sinks.write_table(df, path)
-        stored = spark.read.parquet(path)
+        stored = _read_built(spark, root, name)
         return staging.publish_view(stored, name) if name == "stage_sales" else stored
 
-    tables = materialise(spark, tables_dir, store, loaded_at)
-    sinks.write_table(quality.quality_report(tables), os.path.join(out_dir, "quality_report"))
-    counts = [(name, tables[name].count()) for name in BUILT_TABLES]
+    tables = named_tables(materialise(spark, tables_dir, store, loaded_at))
+    sinks.write_table(quality.quality_report(tables), f"{root}/quality_report")
+    counts = [(name, tables[name].count()) for name in TABLES]
+    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
+def built_root(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the latest finished build below ``out_dir``, or None."""
+    if not path_exists(spark, f"{out_dir}/finished"):
+        return None
+    build = spark.read.schema("build string").parquet(f"{out_dir}/finished").agg(F.max("build")).first()[0]
+    return f"{out_dir}/build={build}"
+
+
+def built_panel(spark: SparkSession, tables_dir: str, root: str) -> Panel:
+    """A panel over the stored tables of a build, for reports that shouldn't parse the feed again."""
+    panel = Panel(spark, tables_dir)
+    for name, attr in TABLES.items():
+        setattr(panel, attr, _read_built(spark, root, name))
+    _read_staged(panel, panel.staged)
+    return panel
+
+
 def line_month(lines: DataFrame) -> "F.Column":
     """Calendar month of a delivered line's parsed week-ending date (NULL if unparsed)."""
     return F.trunc(P.repair_date("Week_ending_date"), "month")
@@ -105,11 +137,12 @@ def fact_for_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, loade
     return p.fact
 
 
-# Marts kept per store, and the Panel attribute that builds each.
-STORE_MARTS = {"monthly_growth": "growth", "sales_anomalies": "anomalies",
-               "comeback_events": "comebacks", "fuel_response": "fuel",
+# Marts kept per store, and the Panel attribute that builds the rows of each.
+STORE_MARTS = {"monthly_growth": "growth_rows", "sales_anomalies": "anomalies",
+               "comeback_events": "comebacks", "fuel_response": "fuel_rows",
                "unemployment_resilience": "resilience"}
 BUCKET_COL = "store_bucket"
+WHOLE = "part"  # partition column of a table that is always replaced whole
 
 
 def _panel_for(spark, tables_dir, lines, loaded_at=None) -> Panel:
@@ -118,6 +151,11 @@ def _panel_for(spark, tables_dir, lines, loaded_at=None) -> Panel:
     return p
 
 
+def _write_monthly(spark: SparkSession, monthly: DataFrame, marts_dir: str) -> None:
+    upsert_partitions(spark, f"{marts_dir}/monthly_sales", WHOLE, monthly.withColumn(WHOLE, F.lit("all")),
+                      lambda _old, new: new)
+
+
 def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, marts_dir: str) -> None:
     """Store the network rollup and the per-store marts built from ``lines``.
 
@@ -125,12 +163,26 @@ def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, ma
     replace the rows of some stores without touching the others.
     """
     p = _panel_for(spark, tables_dir, lines)
-    sinks.write_table(p.monthly, os.path.join(marts_dir, "monthly_sales"))
+    _write_monthly(spark, p.monthly, marts_dir)
     for name, attr in STORE_MARTS.items():
         upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL,
                           getattr(p, attr).withColumn(BUCKET_COL, store_bucket()), lambda _old, new: new)
 
 
+def read_store_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
+    """A mart kept by :func:`write_store_marts`.
+
+    What depends on all stores together (the size of a fuel bucket, whether a month
+    is whole) is added here, since one store's new week can change it everywhere.
+    """
+    if name == "monthly_sales":
+        return read_upserted(spark, f"{marts_dir}/{name}", WHOLE).drop(WHOLE)
+    rows = read_upserted(spark, f"{marts_dir}/{name}", BUCKET_COL).drop(BUCKET_COL)
+    if name == "monthly_growth":
+        return marts.with_comparability(rows, read_store_mart(spark, marts_dir, "monthly_sales"))
+    return marts.with_bucket_rows(rows) if name == "fuel_response" else rows
+
+
 def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, later: DataFrame,
                         marts_dir: str) -> None:
     """Recompute the mart rows that depend on changed weeks.
@@ -138,29 +190,25 @@ def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, l
     A changed week moves the rolling figures of its store (up to 52 later
     rows, the four before it, the store's whole-history statistics), so each
     store with a newer line is re-scored from all of its lines and replaces
-    its rows; other stores' rows are kept. The network monthly rollup (one
-    row per month) is rebuilt whole.
+    its rows; other stores' rows are kept. Lines without a store number form one
+    more series. The network monthly rollup (one row per month) is rebuilt whole.
     """
-    touched = staging.parse_keys(later).filter(F.col("store_id").isNotNull()).select(
-        "store_id").distinct().withColumn(BUCKET_COL, store_bucket())
-    touched = sinks.stash(touched, marts_dir.rstrip("/") + "-touched")
-    store_lines = staging.parse_keys(feed).join(touched.select("store_id"), "store_id", "left_semi")
+    touched = sinks.stash(staging.parse_keys(later).select("store_id").distinct()
+                          .withColumn(BUCKET_COL, store_bucket()), f"{marts_dir.rstrip('/')}-touched-{uuid.uuid4().hex}")
+    keyed = staging.parse_keys(feed)
+    store_lines = keyed.join(touched, keyed["store_id"].eqNullSafe(touched["store_id"]), "left_semi")
     p = _panel_for(spark, tables_dir, store_lines.select(*feed.columns))
-    full = _panel_for(spark, tables_dir, feed)
-    sinks.write_table(full.monthly, os.path.join(marts_dir, "monthly_sales") + "-next")
-    monthly = spark.read.parquet(os.path.join(marts_dir, "monthly_sales") + "-next")
-    p.monthly = monthly
     for name, attr in STORE_MARTS.items():
         fresh = getattr(p, attr).withColumn(BUCKET_COL, store_bucket())
 
         def merge(old, _touched, fresh=fresh):
             if old is None:
                 return fresh
-            kept = old.join(touched.select("store_id"), "store_id", "left_anti")
+            kept = old.join(touched, old["store_id"].eqNullSafe(touched["store_id"]), "left_anti")
             return kept.select(*fresh.columns).unionByName(fresh)
 
         upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL, touched, merge)
-    sinks.write_table(monthly, os.path.join(marts_dir, "monthly_sales"))
+    _write_monthly(spark, _panel_for(spark, tables_dir, feed).monthly, marts_dir)
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str,

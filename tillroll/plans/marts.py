@@ -27,6 +27,10 @@ VULNERABLE = "Pro-Cyclical (Vulnerable)"
 NEUTRAL = "Normal / Neutral"
 TREND_TYPES = [RESILIENT, VULNERABLE, NEUTRAL]
 FUEL_BUCKETS = [">10%", "5-10%", "<=5%"]
+ANOMALY_COLUMNS = ["store_id", "partition_date", "is_holiday_week", "weekly_sales_amount_vnd",
+                   "rolling_52w_avg", "rolling_52w_stddev", "baseline_weeks", "has_full_52w_baseline",
+                   "z_score", "anomaly_type", "requires_investigation"]
+
 
 def monthly_sales(fact: DataFrame) -> DataFrame:
     """Network rollup of valid sales per calendar month, marking partly covered months.
@@ -65,8 +69,14 @@ def monthly_growth(fact: DataFrame, monthly: DataFrame, calendar_start: str = CA
 
     Only dates inside the trading calendar count; the calendar is a daily
     spine, so that is a range filter the scan can push down. A NULL store is
-    one series of its own. ``monthly`` has one row per month and is broadcast.
+    one series of its own.
     """
+    return with_comparability(growth_rows(fact, calendar_start, calendar_end), monthly)
+
+
+def growth_rows(fact: DataFrame, calendar_start: str = CALENDAR_START,
+                calendar_end: str = CALENDAR_END) -> DataFrame:
+    """The part of ``monthly_growth`` that depends on a store's own rows only."""
     rows = fact.filter(~F.col("is_invalid_sales")
                        & F.col("partition_date").between(F.lit(calendar_start).cast("date"),
                                                          F.lit(calendar_end).cast("date")))
@@ -75,14 +85,18 @@ def monthly_growth(fact: DataFrame, monthly: DataFrame, calendar_start: str = CA
         F.sum("weekly_sales_amount_vnd").alias("total_monthly_sales"),
         F.count_distinct("partition_date").alias("weeks_in_month"))
     w = S.series_window("store_id", ["year_num", "month_num"])
-    flags = F.broadcast(monthly.select("year_num", "month_num",
-                                       F.col("is_partial_month").alias("_partial")))
-    with_prev = (sm.withColumns({
+    return (sm.withColumns({
         "prev_month_sales": F.lag("total_monthly_sales").over(w),
         "prev_weeks_in_month": F.lag("weeks_in_month").over(w),
         "_prev_year": F.lag("year_num").over(w),
         "_prev_month": F.lag("month_num").over(w),
     }).filter(F.col("_prev_year").isNotNull()))
+
+
+def with_comparability(with_prev: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Growth figures of ``growth_rows``; ``monthly`` (one row per month) tells which months are whole."""
+    flags = F.broadcast(monthly.select("year_num", "month_num",
+                                       F.col("is_partial_month").alias("_partial")))
     prev_flags = flags.select(F.col("year_num").alias("_prev_year"),
                               F.col("month_num").alias("_prev_month"),
                               F.col("_partial").alias("_prev_partial"))
@@ -110,21 +124,27 @@ def sales_anomalies(scored: DataFrame, window: int = 52, min_history: int = 10,
     a NULL z, the label Normal and a NULL triage flag. Every drop needs
     investigation, and so does a spike outside a source-flagged holiday.
     """
-    w = S.series_window()
-    st = S.trailing_stats("weekly_sales_amount_vnd", w, window)
-    z = F.col("z_score")
-    out = (scored.withColumns({"rolling_52w_avg": st["avg"], "rolling_52w_stddev": st["stddev"],
+    return label_anomalies(rolling_scores(scored, window, min_history), k, holiday_col).select(*ANOMALY_COLUMNS)
+
+
+def rolling_scores(scored: DataFrame, window: int = 52, min_history: int = 10) -> DataFrame:
+    """Rows with enough history, with their rolling baseline and z-score; other columns stay."""
+    st = S.trailing_stats("weekly_sales_amount_vnd", S.series_window(), window)
+    return (scored.withColumns({"rolling_52w_avg": st["avg"], "rolling_52w_stddev": st["stddev"],
                                "baseline_weeks": st["count"]})
            .filter(F.col("baseline_weeks") > min_history)
            .withColumn("z_score", S.zscore(F.col("weekly_sales_amount_vnd"),
-                                           F.col("rolling_52w_avg"), F.col("rolling_52w_stddev"))))
-    return out.select(
-        "store_id", "partition_date", F.col(holiday_col).alias("is_holiday_week"),
-        "weekly_sales_amount_vnd", "rolling_52w_avg", "rolling_52w_stddev", "baseline_weeks",
-        (F.col("baseline_weeks") == window).alias("has_full_52w_baseline"), "z_score",
-        F.when(z > k, SPIKE).when(z < -k, DROP).otherwise(NORMAL).alias("anomaly_type"),
-        F.when(z.isNotNull(), (z < -k) | ((z > k) & ~F.col(holiday_col)))
-        .alias("requires_investigation"))
+                                           F.col("rolling_52w_avg"), F.col("rolling_52w_stddev")))
+            .withColumn("has_full_52w_baseline", F.col("baseline_weeks") == window))
+
+
+def label_anomalies(rows: DataFrame, k: float = 3.0, holiday_col: str = "is_holiday_week") -> DataFrame:
+    """Label scored rows and tell which need investigation."""
+    z = F.col("z_score")
+    return rows.withColumns({
+        "is_holiday_week": F.col(holiday_col),
+        "anomaly_type": F.when(z > k, SPIKE).when(z < -k, DROP).otherwise(NORMAL),
+        "requires_investigation": F.when(z.isNotNull(), (z < -k) | ((z > k) & ~F.col(holiday_col)))})
 
 
 def comeback_events(scored: DataFrame, horizon: int = 4,
@@ -164,10 +184,13 @@ def fuel_response(scored: DataFrame, spike: float = 0.05) -> DataFrame:
     """Week-over-week sales growth against fuel-price growth, classed and bucketed.
 
     Rows need a previous row with positive sales and fuel price. A row with
-    no fuel price stays (neutral, lowest bucket); the row after it drops
-    out. ``bucket_rows`` comes from a three-row aggregate joined back by
-    broadcast, never from a window over a whole bucket.
+    no fuel price stays (neutral, lowest bucket); the row after it drops out.
     """
+    return with_bucket_rows(fuel_rows(scored, spike))
+
+
+def fuel_rows(scored: DataFrame, spike: float = 0.05) -> DataFrame:
+    """The part of ``fuel_response`` that depends on a store's own rows only."""
     w = S.series_window()
     staged = scored.withColumns({
         "_prev_sales": F.lag("weekly_sales_amount_vnd").over(w),
@@ -183,9 +206,13 @@ def fuel_response(scored: DataFrame, spike: float = 0.05) -> DataFrame:
         .when(g > spike, VULNERABLE).otherwise(NEUTRAL)})
     cols = ["store_id", "partition_date", "weekly_sales_amount_vnd", "fuel_price_amount_vnd",
             "sales_growth_pct", "fuel_growth_pct", "fuel_spike_bucket", "economic_trend_type"]
-    rows = rows.select(*cols)
+    return rows.select(*cols)
+
+
+def with_bucket_rows(rows: DataFrame) -> DataFrame:
+    """Add the size of each row's fuel bucket: a three-row aggregate joined back by broadcast."""
     sizes = rows.groupBy("fuel_spike_bucket").agg(F.count(F.lit(1)).alias("bucket_rows"))
-    return rows.join(F.broadcast(sizes), "fuel_spike_bucket", "left").select(*cols, "bucket_rows")
+    return rows.join(F.broadcast(sizes), "fuel_spike_bucket", "left").select(*rows.columns, "bucket_rows")
 
 
 def unemployment_resilience(scored: DataFrame, window: int = 52, k: float = 1.0) -> DataFrame:

@@ -58,6 +58,26 @@ def check_fact_references(fact: DataFrame, versions: DataFrame) -> DataFrame:
     return C.check_references(fact, "store_sk", versions, "store_sk")
 
 
+def unknown_dates(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fact rows whose date is no day of the calendar."""
+    return (fact.filter(F.col("partition_date").isNotNull())
+            .join(calendar, F.col("partition_date") == F.col("date_id"), "left_anti"))
+
+
+def check_star_schema(fact: DataFrame, versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The checks on the stored fact and dimension: violations and pass or fail, one row each."""
+    counted = {
+        "fact_grain": C.check_grain(fact, ["store_id", "partition_date"]),
+        "fact_unique_sales_sk": C.check_unique(fact, "sales_sk"),
+        "fact_date_in_calendar": unknown_dates(fact, calendar),
+        "fact_quality_code": fact.filter(~F.col("sales_quality_code").isin(*QUALITY_CODES)),
+        "dimension_region_name": versions.filter(~F.col("region_name").isin(*REGION_NAMES)),
+    }
+    rows = [bad.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+            for name, bad in counted.items()]
+    return reduce(DataFrame.unionByName, rows).withColumn("passed", F.col("violations") == 0)
+
+
 def check_version_keys(versions: DataFrame) -> DataFrame:
     dup = C.check_unique(versions, "store_sk").select(
         F.lit("unique_store_sk").alias("check_name"), "store_sk",
@@ -137,6 +157,9 @@ def _row_rules(t: dict[str, DataFrame]) -> dict[str, dict[str, "F.Column"]]:
     for table, _df, col, allowed in accepted_value_rules(*(t[n] for n in (
             "stage_sales", "store_regions", "sales_anomalies", "fuel_response"))):
         rules[table][f"accepted_values:{col}"] = F.col(col).isNotNull() & ~F.col(col).isin(*allowed)
+    for table, col, allowed in [("sales_fact", "sales_quality_code", QUALITY_CODES),
+                                ("store_versions", "region_name", REGION_NAMES)]:
+        rules[table][f"accepted_values:{col}"] = F.col(col).isNotNull() & ~F.col(col).isin(*allowed)
     rules["stage_sales"]["friday_dates"] = ~F.coalesce(
         F.dayofweek("partition_date") == D.FRIDAY, F.lit(True))
     rules["store_versions"]["valid_from_before_valid_to"] = ~F.coalesce(
@@ -175,6 +198,9 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     add("stage_sales", "references:store_regions", check_seed_references(t["stage_sales"], t["store_regions"]))
     add("store_regions", "unique:store_id", C.check_unique(t["store_regions"], "store_id"))
     add("sales_fact", "references:store_versions", check_fact_references(t["sales_fact"], t["store_versions"]))
+    add("sales_fact", "grain:store_id,partition_date", C.check_grain(t["sales_fact"], ["store_id", "partition_date"]))
+    add("sales_fact", "unique:sales_sk", C.check_unique(t["sales_fact"], "sales_sk"))
+    add("sales_fact", "references:trading_calendar", unknown_dates(t["sales_fact"], t["trading_calendar"]))
     add("store_versions", "unique:store_sk", C.check_unique(t["store_versions"], "store_sk"))
     add("store_versions", "grain:store_id,valid_from", C.check_grain(t["store_versions"], ["store_id", "valid_from"]))
     add("trading_calendar", "unique:date_id", C.check_unique(t["trading_calendar"], "date_id"))

@@ -112,3 +112,25 @@ def competitor_markdown_rate(clean: DataFrame) -> DataFrame:
                           F.trunc(D.utc_date("checked_at"), "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("checks"), F.avg(_promo()).alias("promo_share"),
                  F.avg(oos).alias("out_of_stock_share")))
+
+
+def repair_price_units(clean: DataFrame, factor: float = 50.0) -> DataFrame:
+    """Prices typed in cents divided by 100; ``price`` is the repaired one, ``seen_price`` the original.
+
+    A price counts as typed in cents from ``factor`` times the median of its
+    competitor's product, which a merely high price doesn't reach.
+    """
+    typical = clean.groupBy("competitor_id", "product_ref").agg(F.median("price").alias("typical_price")).select(
+        F.col("competitor_id").alias("_competitor"), F.col("product_ref").alias("_product"), "typical_price")
+    return (clean.join(typical, F.col("competitor_id").eqNullSafe(F.col("_competitor"))
+                       & F.col("product_ref").eqNullSafe(F.col("_product"))).drop("_competitor", "_product")
+            .withColumn("seen_price", F.col("price"))
+            .withColumn("in_cents", F.col("price") >= factor * F.col("typical_price"))
+            .withColumn("price", F.when(F.col("in_cents"), F.col("price") / 100).otherwise(F.col("price"))))
+
+
+def price_unit_errors(repaired: DataFrame) -> DataFrame:
+    """The checks of ``repair_price_units`` whose price was typed in cents."""
+    return repaired.filter("in_cents").select("check_id", "competitor_id", "product_ref",
+                                              F.col("seen_price").alias("price"), "typical_price",
+                                              F.col("price").alias("repaired_price"))

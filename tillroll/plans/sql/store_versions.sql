@@ -6,6 +6,6 @@ SELECT
     s.partition_date AS valid_from,
     COALESCE(lead(s.partition_date) OVER (PARTITION BY s.store_id ORDER BY s.partition_date), DATE '9999-12-31') AS valid_to,
     lead(s.partition_date) OVER (PARTITION BY s.store_id ORDER BY s.partition_date) IS NULL AS is_current
-FROM stage_sales s
+FROM (SELECT * FROM stage_sales QUALIFY row_number() OVER (PARTITION BY store_id, partition_date ORDER BY source_file DESC) = 1) s
 LEFT JOIN store_regions r ON r.store_id = s.store_id
 WHERE s.store_id IS NOT NULL AND s.partition_date IS NOT NULL

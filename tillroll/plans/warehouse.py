@@ -14,11 +14,11 @@ reduced to a size bounded by the number of stores or days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates as D
-from tillroll.functions.keys import surrogate_key
+from tillroll.functions.keys import store_day_key
 from tillroll.operators import series as S
 from tillroll.operators.joins import point_in_time_join
 
@@ -40,21 +40,24 @@ CALENDAR_END = "2026-12-31"
 
 def store_key(store: str = "store_id", date: str = "partition_date"):
     """The surrogate key of a store-week (the same in the dimension and the fact)."""
-    return surrogate_key(F.col(store).cast("long"), F.col(date))
+    return store_day_key(F.col(store).cast("long"), F.col(date))
 
 
 def store_versions(staged_keyed: DataFrame, regions: DataFrame) -> DataFrame:
     """Type-2 store dimension from staged rows that have a store and a date.
 
-    ``valid_to`` is the store's next week (exclusive) or 9999-12-31. The
-    region lookup has one row per store; the planner broadcasts it from its
+    ``valid_to`` is the store's next week (exclusive) or 9999-12-31. If two
+    files of one batch hold the same store-week, the attributes come from the
+    one with the greatest name. The region lookup has one row per store; the planner broadcasts it from its
     measured size and falls back to a shuffle join when it is large.
     """
     w = S.series_window("store_id", "partition_date")
     nxt = F.lead("partition_date").over(w)
+    last_file = Window.partitionBy("store_id", "partition_date").orderBy(F.desc("source_file"))
     versions = (staged_keyed
                 .select("store_id", "partition_date", "fuel_price_amount_vnd", "cpi",
-                        "unemployment_rate")
+                        "unemployment_rate", F.row_number().over(last_file).alias("_file"))
+                .filter(F.col("_file") == 1)
                 .withColumns({
                     "store_sk": store_key(),
                     "valid_from": F.col("partition_date"),
@@ -93,7 +96,7 @@ def trading_calendar(staged: DataFrame, start: str = CALENDAR_START,
 
 
 def fact_with_versions(staged: DataFrame, versions: DataFrame,
-                       loaded_at=None, assume_keyed: bool = False) -> DataFrame:
+                       loaded_at=None) -> DataFrame:
     """Staged rows with their fact keys and the attributes of the version in force.
 
     Wider than the stored fact: the marts read fuel price, unemployment and
@@ -103,7 +106,7 @@ def fact_with_versions(staged: DataFrame, versions: DataFrame,
     facts = staged.withColumns({"sales_sk": store_key(), "loaded_at": loaded})
     facts = facts.drop("fuel_price_amount_vnd", "cpi", "unemployment_rate")
     return point_in_time_join(facts, versions, key="store_id", at="partition_date",
-                              carry=VERSION_ATTRIBUTES, assume_keyed=assume_keyed)
+                              carry=VERSION_ATTRIBUTES)
 
 
 def with_own_version(staged_keyed: DataFrame) -> DataFrame:

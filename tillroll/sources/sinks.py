@@ -52,6 +52,16 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(MONTH_COL)
 
 
+def read_periods(spark: SparkSession, path: str, periods: list[tuple[str, str]],
+                 date_col: str = "partition_date") -> DataFrame:
+    """Rows of a month-partitioned table inside any period (ends included); other months aren't read."""
+    wanted = F.lit(False)
+    for first, last in periods:
+        lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+        wanted |= F.col(MONTH_COL).between(F.trunc(lo, "month"), hi) & F.col(date_col).between(lo, hi)
+    return spark.read.parquet(path).filter(wanted).drop(MONTH_COL)
+
+
 def stash(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate result once and read it back, cutting its lineage.
 
@@ -61,9 +71,3 @@ def stash(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (for intermediate results only)."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
