@@ -20,22 +20,26 @@ fails or runs twice leaves no partial file behind.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.bpe import tokenizer_definition
+from tillroll.llm.bpe import byte_letters, tokenizer_definition
 from tillroll.llm.storage import read_documents
 from tillroll.session import work_dir
 
-BLOCK_TOKENS = 4 << 20
-REMEMBERED_WORDS = 500_000  # per task process, about 100 MB
+BLOCK_TOKENS = 1 << 20
+ROW_GROUP_BYTES = 32 << 20  # what a writing or reading task holds at a time
+REMEMBERED_WORDS = 400_000  # per task process, with their parts about 130 MB
+LAST_LATIN = "\u024f"
 BLOCK_SCHEMA = ("part int, block int, documents long, tokens long, doc_ids array<long>, low_bits int, low binary, "
                 "high binary, ids binary")
 
@@ -67,27 +71,68 @@ class EliasFano:
         return ((self._ones[at] - at) << self.low_bits) + (low.astype(np.int64) << np.arange(self.low_bits)).sum(-1)
 
 
+def latin_splitter(parts: dict) -> Callable[[str], list[str]] | None:
+    """How a byte-level tokenizer cuts a word of Latin signs, if lower-casing and one pattern say it all.
+
+    Latin signs up to U+024F are composed already, so normal form C leaves them as they are.
+    """
+    normal = (parts.get("normalizer") or {}).get("normalizers", [])
+    cuts = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    simple = all(x["type"] in ("NFC", "Lowercase") or x == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+                 for x in normal)
+    if not simple or [x["type"] for x in cuts] != ["Split", "ByteLevel"]:
+        return None
+    split, letters = cuts
+    if (split["behavior"], split["invert"]) != ("Removed", True) or letters["add_prefix_space"] or letters["use_regex"]:
+        return None
+    find = regex.compile(split["pattern"]["Regex"]).findall
+    return (lambda word: find(word.lower())) if any(x["type"] == "Lowercase" for x in normal) else find
+
+
 class WordIds:
-    """Encodes texts with a tokenizer that never looks across ASCII white space, remembering words."""
+    """Encodes texts with a tokenizer that never looks across ASCII white space, remembering words.
+
+    Most of the library's time for a new word goes into normal forms and splitting. Latin words
+    need little of either, so their parts go straight to its merge model.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        parts = json.loads(definition)
+        self._split = latin_splitter(parts)
+        self._added = [x["content"] for x in parts["added_tokens"]]
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
         self._known: dict[bytes, bytes] = {}
+        self._known_parts: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None], end: bytes) -> list[bytes]:
         words = [(x or "").encode().split() for x in texts]
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({w for text in words for w in text if w not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False),
-                               strict=True):
-            known[word] = array("I", found.ids).tobytes()
+            self._known_parts.clear()
+        others = []
+        for new in set().union(*words).difference(known):
+            word = new.decode()
+            if self._split and max(word) <= LAST_LATIN and word.isprintable() and not any(x in word for x in self._added):
+                known[new] = b"".join(map(self._part, self._split(word)))
+            else:
+                others.append(word)
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word.encode()] = array("I", found.ids).tobytes()
         return [b"".join(map(known.__getitem__, text)) + end for text in words]
 
+    def _part(self, part: str) -> bytes:
+        ids = self._known_parts.get(part)
+        if ids is None:
+            letters = part.encode().decode("latin-1").translate(self._letters)
+            ids = self._known_parts[part] = array("I", [x.id for x in self._model.tokenize(letters)]).tobytes()
+        return ids
+
 
 _encoders: dict[str, WordIds] = {}
 
@@ -144,12 +189,13 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .select(F.spark_partition_id().alias("part"), "doc_id", "text")
      .mapInArrow(_blocks(shared, end_id), BLOCK_SCHEMA)
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
             ends = EliasFano(row["documents"], row["low_bits"], row["low"], row["high"]).select(np.arange(row["documents"]))
             starts = np.concatenate(([0], ends[:-1]))
             data = memoryview(row["ids"])
