@@ -24,12 +24,24 @@ from tillroll.llm.storage import document_key, read_documents, stored
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "господин")
 
+# Keys of well-known services start with a fixed mark; others mix letters of both cases with digits.
+KEY_MARK = (r"(?:(?:AKIA|ASIA|AIza|eyJ)|(?:sk|pk|rk|gh[a-z]|github_pat|glpat|xox[a-z]|hf|npm|key|api|token|secret)"
+            r"[_-](?:[a-z]{2,10}[_-])*)")
+
+# By country code, by area code (3-3-4 digits), or by a leading zero.
+PHONES = (r"\+\d(?:[ ./()-]{0,2}\d){6,14}(?!\d)",
+          r"(?<![\d.+-])(?<!\d )(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+          r"(?<![\d.+-])(?<!\d )0[1-9](?:(?:[ .-]\d{2}){4}|\d{8,9})(?![\d-])",
+          r"(?<![\d.+-])(?<!\d )(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,2}(?![\d-])")
+
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
+    "phone": "|".join(PHONES),
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "key": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
+    "key": (r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])"
+            r"|(?<![\w./+=-])" + KEY_MARK + r"(?=[A-Za-z_-]*\d)[\w-]{16,}+(?:\.[\w-]++){0,2}"
+            r"|(?<![\w./+-])(?=[a-z\d+/_-]*[A-Z])(?=[A-Z\d+/_-]*[a-z])(?=[A-Za-z+/_-]*\d)[A-Za-z\d+/_-]{32,}+={0,2}"),
     "name": (r"(?<!\p{L})(?:" + "|".join(FEMALE_TITLES + MALE_TITLES)
              + r")\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?: \p{Lu}\p{Ll}+)?"),
 }
@@ -60,10 +72,11 @@ def _alike(value: Column, digest: Column) -> Column:
     """Every letter and digit replaced by one of its kind, drawn from a hexadecimal digest."""
     digits = F.translate(digest, "abcdef", "123456")
     letters = F.translate(digest, "0123456789abcdef", "bcdfghklmnprstvw")
+    hexadecimal = (F.col("kind") == "key") & value.rlike("^[0-9a-fA-F]+$")
 
     def draw(c: Column, i: Column) -> Column:
         at = (i % 64 + 1).cast("int")
-        lower = F.when(F.col("kind") == "key", F.substring(digest, at, F.lit(1))).otherwise(
+        lower = F.when(hexadecimal, F.substring(digest, at, F.lit(1))).otherwise(
             F.substring(letters, at, F.lit(1)))
         return (F.when(c.rlike("[0-9]"), F.substring(digits, at, F.lit(1)))
                 .when(c.rlike(r"\p{Lu}"), F.upper(lower)).when(c.rlike(r"\p{L}"), lower).otherwise(c))
@@ -91,9 +104,10 @@ def surrogate(value: Column, secret: str, attempt: Column) -> Column:
     words = F.size(F.split(value, " "))
     name = F.concat(title, F.when(words > 2, F.concat(given, F.lit(" "), family)).otherwise(family))
     address = F.concat_ws(".", *((number(i) % 254 + 1).cast("string") for i in range(4)))
-    # the top-level domain of an address and the country code of a number say where they belong
+    # the top-level domain of an address, the first digits of a number and the mark of a key say where they belong
     kept_end = F.when(F.col("kind") == "email", F.regexp_extract(value, r"(\.[A-Za-z0-9-]+)$", 1)).otherwise("")
-    kept_start = F.when(F.col("kind") == "phone", F.regexp_extract(value, r"^(\+\d{1,3}(?=[ (-])|\+\d)", 1)).otherwise("")
+    kept_start = (F.when(F.col("kind") == "phone", F.regexp_extract(value, r"^(\+\d{1,3}(?=[ (-])|\+\d|\(?0)", 1))
+                  .when(F.col("kind") == "key", F.regexp_extract(value, f"^({KEY_MARK})", 1)).otherwise(""))
     middle = F.substring(value, F.length(kept_start) + 1, F.length(value) - F.length(kept_start) - F.length(kept_end))
     return (F.when(F.col("kind") == "name", name).when(F.col("kind") == "ip", address)
             .otherwise(F.concat(kept_start, _alike(middle, digest), kept_end)))
