@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,40 @@ SITE_RULES = (SiteRule("allow", "org", "/"), SiteRule("block", "example.org", "/
               SiteRule("block", "example.org", "/en/1"), SiteRule("allow", "com", "/fr/"),
               SiteRule("block", "com", "/de/"))
 
-# Kinds of pages that hold no text worth keeping.
-PATTERN_RULES = tuple(PatternRule(rf"(?<![a-z0-9]){word}(?![a-z0-9])", (word,))
-                      for word in ("casino", "porn", "xxx", "login", "signin", "checkout", "cart"))
+# Words that alone tell a page without text worth keeping.
+SINGLE_WORDS = ("casino", "porn", "xxx", "login", "signin", "checkout", "cart")
+
+# Words that only tell in a row: any of the first group, then any of the next, and so on.
+PHRASES = (
+    # adult
+    (("adult", "sex"), ("x", "cam", "cams", "chat", "dating", "movies", "pics", "shop", "toys", "tube", "video", "videos")),
+    (("hot", "naked", "nude", "sexy"), ("babes", "cams", "celebs", "girls", "milfs", "pics", "wives")),
+    (("free", "live"), ("cams", "escorts", "nudes", "sex")),
+    # betting
+    (("bonus", "free", "live", "mobile", "online", "sports", "sure"),
+     ("bet", "bets", "betting", "blackjack", "bookmaker", "bookmakers", "gambling", "poker", "roulette", "slots", "spins")),
+    (("no",), ("deposit",), ("bonus", "bets", "spins")),
+    # pharmacy
+    (("buy", "cheap", "discount", "generic", "online", "order"),
+     ("cialis", "levitra", "meds", "pharmacy", "pills", "steroids", "tramadol", "valium", "viagra", "xanax")),
+    (("diet", "slimming", "enhancement"), ("pills",)),
+    (("no", "without"), ("prescription",), ("meds", "needed", "pharmacy", "pills", "required")),
+    # spam
+    (("backlink", "click", "content", "link", "seo", "spam"), ("farm", "farms", "spam")),
+    (("buy", "cheap", "free"), ("backlinks", "followers", "likes", "replicas", "traffic")),
+    (("instant", "payday", "quick"), ("cash", "loan", "loans")),
+    (("earn", "make"), ("easy", "fast", "quick"), ("cash", "money")),
+    (("earn", "make"), ("cash", "money"), ("fast", "now", "online")),
+)
+
+
+def phrase_rule(words: tuple[str, ...]) -> PatternRule:
+    """Blocks URLs with these words in a row, whatever signs part them."""
+    return PatternRule(rf"(?<![a-z0-9]){'[^a-z0-9]+'.join(words)}(?![a-z0-9])", words)
+
+
+PATTERN_RULES = tuple(phrase_rule(words) for words in (
+    *((word,) for word in SINGLE_WORDS), *(words for groups in PHRASES for words in product(*groups))))
 
 
 def _words(text: str) -> list[str]:
