@@ -161,7 +161,7 @@ def test_store_series_share_one_exchange_and_stay_in_the_jvm(spark, small, name)
 
 def test_every_table_job_plans_without_python(spark, small):
     skip = {"build_warehouse", "incremental_fact_refresh", "export_extracts", "extract_roundtrip",
-            "refresh_current_feed", "quality_report", "store_size_ranks"}
+            "refresh_current_feed", "quality_report", "store_size_ranks", "weekly_close", "refresh_store_versions"}
     names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
              and getattr(getattr(jobs, n), "__module__", "") == "tillroll.jobs"
              and n not in skip and n not in {"extract_frames", "check_star_schema", "store_year_on_year"}]

@@ -232,14 +232,16 @@ def test_checks_find_planted_faults(spark):
     assert quality.check_store_week_grain(p.staged).collect()[0].n == 2
     assert [(r.store_id, r.weekday) for r in quality.check_friday_dates(p.staged).collect()] == [(2, "Thursday")]
     assert [(r.store_id, r.rows) for r in quality.check_seed_references(p.staged, p.regions).collect()] == [(99, 1)]
-    keys = quality.check_version_keys(p.versions).collect()
+    # the dimension keeps one version of each store-week, so its faults are planted in the table itself
+    twice = p.versions.union(p.versions.filter("store_id = 1").withColumn("valid_to", F.col("valid_from")))
+    keys = quality.check_version_keys(twice).collect()
     assert {r.check_name for r in keys} == {"unique_store_sk", "valid_from_before_valid_to"}
     nn = by(quality.check_staging_not_null(p.staged).collect(), "column_name")
     assert len(nn) == 9 and nn["cpi"].violations == 1 and not nn["cpi"].passed and nn["store_id"].passed
     bad = quality.check_accepted_values(p.staged, p.regions, p.anomalies, p.fuel).collect()
     assert [(r.table_name, r.value, r.n) for r in bad] == [("store_regions", "Atlantis", 1)]
     report = quality.quality_report({"stage_sales": p.staged, "store_regions": p.regions,
-                                     "store_versions": p.versions, "trading_calendar": p.calendar,
+                                     "store_versions": twice, "trading_calendar": p.calendar,
                                      "sales_fact": p.fact, "monthly_sales": p.monthly,
                                      "monthly_growth": p.growth, "sales_anomalies": p.anomalies,
                                      "comeback_events": p.comebacks, "fuel_response": p.fuel,
@@ -308,7 +310,7 @@ def test_report_edge_cases(spark):
     assert dashboard.fuel_headline(p.fuel.limit(0).select(
         "store_id", "sales_growth_pct")).count() == 0
 
-    none = audits.store_resilience(p.resilience, store=999).collect()
+    none = audits.store_resilience(p.scored, store=999).collect()
     assert [tuple(r) for r in none] == [(0, None, None)]
     card = audits.fuel_scorecard(p.fuel).collect()[0]
     assert (card.n_store_weeks, card.mean_sales_growth_pct, card.pct_resilient) == (0, None, None)
@@ -351,3 +353,16 @@ def test_extremes_with_fewer_events_than_k(spark):
     worst = dashboard.comeback_leaderboard(extracts.comeback_extremes(p.comebacks),
                                            label="Fail King", ranked_by="relative", n=2).collect()
     assert [r.pct_comeback_growth for r in worst] == sorted(e.pct_comeback_growth for e in events)[:2]
+
+
+def test_marts_take_attributes_from_the_store_version(spark):
+    """Two files of one batch hold the same store-week: both rows follow the file with the greatest name."""
+    weeks = series("1", "2019-01-04", [100.0, 110.0, 120.0], fuel=["2.0", "2.0", "2.0"])
+    third = fridays("2019-01-04", 3)[2]
+    twins = [line(date=third, sales="130", fuel="4.0", unemployment="9.0", source_file="a.csv", batch_id=9),
+             line(date=third, sales="n/a", fuel="3.0", unemployment="7.0", source_file="z.csv", batch_id=9)]
+    p = panel(spark, weeks[:2] + twins)
+    version = p.versions.filter("is_current").first()
+    assert (version.fuel_price_amount_vnd, version.unemployment_rate) == (3.0, 7.0)
+    assert [r.fuel_price_amount_vnd for r in p.fuel.orderBy("partition_date").collect()] == [2.0, 3.0]
+    assert p.resilience.orderBy("partition_date").collect()[-1].unemployment_rate == 7.0

@@ -11,7 +11,8 @@ from tillroll.operators.reduce import latest_per_key, rank_descending, top_k
 from tillroll.plans import staging
 from tillroll.session import work_dir
 from tillroll.sources.sinks import stash
-from tillroll.sources.tables import FEED_SOURCE_COLUMNS, read_feed_csv, read_regions_csv
+from tillroll.sources.csv_records import read_feed_csv
+from tillroll.sources.tables import FEED_SOURCE_COLUMNS, read_regions_csv
 
 
 def test_rank_with_a_third_of_values_tied_matches_brute_force(spark):
@@ -64,6 +65,13 @@ def test_feed_csv_reads_text_by_header_name(spark):
     assert rows[1].CPI is None and rows[1].Store == "8"
 
 
+def test_each_feed_csv_is_read_by_its_own_header(spark):
+    folder = work_dir(spark, "test-feed-csvs")
+    for text in ("Store,Weekly_Sales\n1,100\n", "Weekly_Sales,Store\n200,2\n"):  # made-up files
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(folder)
+    assert {(r.Store, r.Weekly_Sales) for r in read_feed_csv(spark, folder).collect()} == {("1", "100"), ("2", "200")}
+
+
 def test_region_seed_csv_has_declared_types(spark):
     folder = work_dir(spark, "test-regions-csv")
     spark.createDataFrame([(1, 3, "Eastvale"), (2, 1, "Harbourside")],

@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.panel import Panel
-from tillroll.plans import (analyses, audits, build, dashboard, deliveries, explanations, extracts, quality, side_feeds,
-                            staging, store_trends)
+from tillroll.plans import (analyses, audits, build, closing, dashboard, deliveries, dimension, explanations, extracts,
+                            quality, side_feeds, staging, store_trends)
 from tillroll.plans.warehouse import FACT_COLUMNS, versions_as_of
 from tillroll.session import ensure_checkpoint_dir, work_dir
 from tillroll.sources import sinks
@@ -226,7 +227,7 @@ def resilience_leaders(spark, tables_dir) -> DataFrame:
 
 
 def store_resilience(spark, tables_dir) -> DataFrame:
-    return audits.store_resilience(_p(spark, tables_dir).resilience)
+    return audits.store_resilience(_p(spark, tables_dir).scored)
 
 
 def headline_kpis(spark, tables_dir) -> DataFrame:
@@ -479,6 +480,27 @@ def incremental_fact_refresh(spark, tables_dir, cut: int = 300) -> DataFrame:
                                           marts_dir=f"{root}/marts")
 
 
+def refresh_store_versions(spark, tables_dir, cut: int = 300) -> DataFrame:
+    """Apply the deliveries after ``cut`` to a stored store dimension; the versions they changed."""
+    p, path = _p(spark, tables_dir), f"{work_dir(spark, 'versions')}/store_versions"
+    for batches in (F.col("batch_id") <= cut, F.col("batch_id") > cut):
+        changed = dimension.refresh_store_versions(spark, staging.stage_keyed(p.feed.filter(batches)), p.regions, path)
+    return changed
+
+
+def weekly_close(spark, tables_dir) -> DataFrame:
+    """Close the newest delivery week of a warehouse that holds all weeks before it."""
+    p, root = _p(spark, tables_dir), work_dir(spark, "close")
+    manifest = p.table("feed_files")
+    newest = p.feed.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return closing.no_changes(spark)
+    before = p.feed.filter(F.col("batch_id") < newest).agg(F.max("batch_id")).first()[0]
+    if before is not None:
+        closing.close_week(spark, p.feed, manifest, p.regions, root, before)
+    return closing.close_week(spark, p.feed, manifest, p.regions, root, newest, extract_frames)
+
+
 def export_extracts(spark, tables_dir) -> DataFrame:
     """The ten reporting extracts as CSV, from marts that are built once."""
     return export(spark, extract_frames(_materialised(spark, tables_dir, "exported")), work_dir(spark, "extracts"))

@@ -73,7 +73,7 @@ class Panel:
         Built from keyed staged rows only, so the store partitioning of
         staging carries into the marts' windows without another exchange.
         """
-        return warehouse.with_own_version(self.staged_valid_keyed)
+        return warehouse.with_own_version(self.staged_keyed).filter(~F.col("is_invalid_sales"))
 
     # marts -------------------------------------------------------------
     @cached_property

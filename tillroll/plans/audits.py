@@ -17,6 +17,7 @@ from tillroll.functions import dates as D
 from tillroll.functions.numeric import round_half_away
 from tillroll.operators import series as S
 from tillroll.operators.reduce import top_k
+from tillroll.plans import marts
 
 
 def source_audit(staged: DataFrame) -> DataFrame:
@@ -218,18 +219,18 @@ def resilience_leaders(resilience: DataFrame, min_weeks: int = 10, k: int = 6) -
         round_half_away(F.col("_trail") * 100, 1).alias("resilience_trailing_52w"))
 
 
-def store_resilience(resilience: DataFrame, store: int | None = None) -> DataFrame:
+def store_resilience(scored: DataFrame, store: int | None = None) -> DataFrame:
     """Figures for one store's high-unemployment weeks; one row even when there are none.
 
-    Without a store, the least store_id in the mart is used (a one-row
-    aggregate, joined by broadcast).
+    Only that store's valid weeks are scored. Without a store, the least store_id is used (a
+    one-row aggregate, joined by broadcast).
     """
     if store is None:
-        chosen = resilience.agg(F.min("store_id").alias("_store"))
+        chosen = scored.agg(F.min("store_id").alias("_store"))
     else:
-        chosen = resilience.sparkSession.range(1).select(F.lit(store).cast("long").alias("_store"))
-    rows = _high_weeks(resilience).join(F.broadcast(chosen), F.col("store_id") == F.col("_store"))
-    return rows.agg(
+        chosen = scored.sparkSession.range(1).select(F.lit(store).cast("long").alias("_store"))
+    weeks = scored.join(F.broadcast(chosen), F.col("store_id") == F.col("_store"), "left_semi")
+    return _high_weeks(marts.unemployment_resilience(weeks)).agg(
         F.count(F.lit(1)).alias("high_u_weeks"),
         round_half_away(F.avg("resilience_index_alltime") * 100, 1).alias("idx_alltime"),
         round_half_away(F.avg("resilience_index_trailing") * 100, 1).alias("idx_trailing"))

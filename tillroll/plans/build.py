@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import parsing as P
-from tillroll.operators.upsert import path_exists, read_upserted, store_bucket, upsert_partitions
+from tillroll.operators.upsert import RunView, path_exists, read_upserted, store_bucket, upsert_partitions
 from tillroll.panel import Panel
 from tillroll.plans import marts, quality, staging, warehouse
 from tillroll.sources import sinks
@@ -33,7 +33,7 @@ ROW_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
 
 
-def _read_staged(panel: Panel, staged: DataFrame) -> None:
+def read_from_staged(panel: Panel, staged: DataFrame) -> None:
     """Let a panel derive its tables from stored staging instead of the raw feed."""
     panel.staged = staged
     panel.staged_keyed = staged.filter(F.col("store_id").isNotNull()
@@ -57,7 +57,7 @@ def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) ->
     p = Panel(spark, tables_dir, loaded_at)
     b = Panel(spark, tables_dir, loaded_at)
     b.staged = store("stage_sales", p.staged)
-    _read_staged(b, b.staged)
+    read_from_staged(b, b.staged)
     b.versions = store("store_versions", b.versions)
     b.calendar = store("trading_calendar", b.calendar)
     # the stored fact is keyed against the stored dimension by the as-of join
@@ -121,7 +121,7 @@ def built_panel(spark: SparkSession, tables_dir: str, root: str) -> Panel:
     panel = Panel(spark, tables_dir)
     for name, attr in TABLES.items():
         setattr(panel, attr, _read_built(spark, root, name))
-    _read_staged(panel, panel.staged)
+    read_from_staged(panel, panel.staged)
     return panel
 
 
@@ -151,9 +151,9 @@ def _panel_for(spark, tables_dir, lines, loaded_at=None) -> Panel:
     return p
 
 
-def _write_monthly(spark: SparkSession, monthly: DataFrame, marts_dir: str) -> None:
+def write_monthly(spark: SparkSession, monthly: DataFrame, marts_dir: str, view: RunView | None = None) -> None:
     upsert_partitions(spark, f"{marts_dir}/monthly_sales", WHOLE, monthly.withColumn(WHOLE, F.lit("all")),
-                      lambda _old, new: new)
+                      lambda _old, new: new, view)
 
 
 def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, marts_dir: str) -> None:
@@ -163,23 +163,23 @@ def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, ma
     replace the rows of some stores without touching the others.
     """
     p = _panel_for(spark, tables_dir, lines)
-    _write_monthly(spark, p.monthly, marts_dir)
+    write_monthly(spark, p.monthly, marts_dir)
     for name, attr in STORE_MARTS.items():
         upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL,
                           getattr(p, attr).withColumn(BUCKET_COL, store_bucket()), lambda _old, new: new)
 
 
-def read_store_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
+def read_store_mart(spark: SparkSession, marts_dir: str, name: str, view: RunView | None = None) -> DataFrame:
     """A mart kept by :func:`write_store_marts`.
 
     What depends on all stores together (the size of a fuel bucket, whether a month
     is whole) is added here, since one store's new week can change it everywhere.
     """
     if name == "monthly_sales":
-        return read_upserted(spark, f"{marts_dir}/{name}", WHOLE).drop(WHOLE)
-    rows = read_upserted(spark, f"{marts_dir}/{name}", BUCKET_COL).drop(BUCKET_COL)
+        return read_upserted(spark, f"{marts_dir}/{name}", WHOLE, view).drop(WHOLE)
+    rows = read_upserted(spark, f"{marts_dir}/{name}", BUCKET_COL, view).drop(BUCKET_COL)
     if name == "monthly_growth":
-        return marts.with_comparability(rows, read_store_mart(spark, marts_dir, "monthly_sales"))
+        return marts.with_comparability(rows, read_store_mart(spark, marts_dir, "monthly_sales", view))
     return marts.with_bucket_rows(rows) if name == "fuel_response" else rows
 
 
@@ -197,9 +197,15 @@ def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, l
                           .withColumn(BUCKET_COL, store_bucket()), f"{marts_dir.rstrip('/')}-touched-{uuid.uuid4().hex}")
     keyed = staging.parse_keys(feed)
     store_lines = keyed.join(touched, keyed["store_id"].eqNullSafe(touched["store_id"]), "left_semi")
-    p = _panel_for(spark, tables_dir, store_lines.select(*feed.columns))
+    replace_store_rows(spark, _panel_for(spark, tables_dir, store_lines.select(*feed.columns)), touched, marts_dir)
+    write_monthly(spark, _panel_for(spark, tables_dir, feed).monthly, marts_dir)
+
+
+def replace_store_rows(spark: SparkSession, panel: Panel, touched: DataFrame, marts_dir: str,
+                       view: RunView | None = None) -> None:
+    """Replace the mart rows of the ``touched`` stores (store_id, store_bucket) by those of ``panel``."""
     for name, attr in STORE_MARTS.items():
-        fresh = getattr(p, attr).withColumn(BUCKET_COL, store_bucket())
+        fresh = getattr(panel, attr).withColumn(BUCKET_COL, store_bucket())
 
         def merge(old, _touched, fresh=fresh):
             if old is None:
@@ -207,8 +213,7 @@ def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, l
             kept = old.join(touched, old["store_id"].eqNullSafe(touched["store_id"]), "left_anti")
             return kept.select(*fresh.columns).unionByName(fresh)
 
-        upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL, touched, merge)
-    _write_monthly(spark, _panel_for(spark, tables_dir, feed).monthly, marts_dir)
+        upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL, touched, merge, view)
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str,

@@ -110,17 +110,21 @@ def fact_with_versions(staged: DataFrame, versions: DataFrame,
 
 
 def with_own_version(staged_keyed: DataFrame) -> DataFrame:
-    """Keyed staged rows with the attributes of the version in force at their week.
-
-    Every keyed staged row opens a version that starts at its own week, and
-    versions of a store do not overlap, so the version in force at a row's
-    week is the one it opened: same key, same fuel price, CPI and
-    unemployment (region, which is static per store, is looked up where it
-    is needed). This is the point-in-time match resolved by the dimension's
-    definition, without a second pass over the feed; ``fact_with_versions``
+    """Keyed staged rows with the key and attributes of the version in force at their week.
+
+    Every keyed staged row opens a version that starts at its own week, and versions of a
+    store do not overlap, so the version in force at a row's week is the one opened there.
+    If several files hold that week, all rows take the attributes of the one with the
+    greatest name, as the dimension does. This is the point-in-time match resolved by the
+    dimension's definition, without a second pass over the feed; ``fact_with_versions``
     performs the general as-of join.
     """
-    return staged_keyed.withColumn("store_sk", store_key())
+    files = Window.partitionBy("store_id", "partition_date").orderBy("source_file").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    attributes = ["fuel_price_amount_vnd", "cpi", "unemployment_rate"]
+    return (staged_keyed.withColumn("_version", F.last(F.struct(*attributes)).over(files))
+            .withColumns({name: F.col(f"_version.{name}") for name in attributes} | {"store_sk": store_key()})
+            .drop("_version"))
 
 
 def sales_fact_by_key(staged: DataFrame, loaded_at=None) -> DataFrame:

@@ -107,17 +107,6 @@ def read_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "store_regions")
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV feed with every source column read as text, picked by name.
-
-    Types are never inferred: every column is text until staging types it.
-    Columns the sender adds are ignored; missing ones come back NULL.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select(*[(F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("string").alias(c)
-                        for c in FEED_SOURCE_COLUMNS])
-
-
 def read_regions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The store-to-region seed from a header CSV, with its declared types."""
     return spark.read.schema(STORE_REGIONS_SCHEMA).option("header", True).csv(path)
