@@ -56,8 +56,9 @@ def test_a_close_reports_changes_and_is_done_once(spark, year):
     stamps = rows(closing.closed_panel(spark, root, year[0].regions).fact.select("loaded_at").distinct())
     assert rows(close(spark, year, root)) == rows(found)  # a closed week isn't closed again
     assert sorted(rows(closing.closed_panel(spark, root, year[0].regions).fact.select("loaded_at").distinct())) == sorted(stamps)
-    assert spark.read.parquet(f"{root}/checks/{closing.run_name(20)}").count() > 100
-    tails = spark.read.option("header", True).csv(f"{root}/extracts/{closing.run_name(20)}/top_stores")
+    assert closing.read_report(spark, root, "quality_report", 20).count() > 100
+    folder = closing.read_report(spark, root, "extracts_written", 20).first().folder
+    tails = spark.read.option("header", True).csv(f"{folder}/top_stores")
     assert tails.count() == 2
 
 

@@ -16,13 +16,14 @@ closed again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.journal import Journal
-from tillroll.operators.upsert import RunView, path_exists, read_upserted, store_bucket, upsert_partitions
+from tillroll.operators.upsert import RunView, read_upserted, store_bucket, upsert_partitions
 from tillroll.panel import Panel
 from tillroll.plans import build, deliveries, dimension, quality, staging, warehouse
 from tillroll.sources.extracts import export_extracts
@@ -114,19 +115,44 @@ class WeeklyClose:
 
     def check(self) -> None:
         tables = build.named_tables(closed_panel(self.spark, self.root, self.regions, self.view))
-        quality.quality_report(tables).write.mode("overwrite").parquet(f"{self.root}/checks/{self.run}")
+        self._store_report("quality_report", quality.quality_report(tables))
 
     def report(self) -> None:
         added = self._months(self.view).where(F.col("batch_id") == self.batch)
         before = self._months(self.before) if self.before.finished else None
-        store_week_changes(before, added).write.mode("overwrite").parquet(f"{self.root}/changes/{self.run}")
+        self._store_report("changes", store_week_changes(before, added))
 
+    def export(self, extracts: Callable[[Panel], dict[str, DataFrame]]) -> None:
+        """Write the extracts to a new folder; a failed one stops the run before anything is published."""
+        folder = f"{self.root}/extracts/{self.run}-{uuid.uuid4().hex[:12]}"
+        frames = extracts(closed_panel(self.spark, self.root, self.regions, self.view))
+        written = export_extracts(self.spark, frames, folder)
+        failed = [r.extract_name for r in written.where("status != 'ok'").collect()]
+        if failed:
+            raise RuntimeError(f"extracts failed: {', '.join(failed)}")
+        self._store_report("extracts_written", written.withColumn("folder", F.lit(folder)))
 
-def _batch_part():
+    def _store_report(self, table: str, rows: DataFrame) -> None:
+        """Keep what a step reports about this batch; a repeated step replaces its rows."""
+        part = F.lit(_part_of(self.batch))
+        self._merge(table, BATCH_COL, rows.withColumn(BATCH_COL, part), lambda _old, new: new)
+
+
+def _part_of(batch: int) -> str:
     """Partition value of a delivery batch; the leading letter keeps it text."""
+    return f"b{batch}"
+
+
+def _batch_part():
     return F.concat(F.lit("b"), F.col("batch_id").cast("string"))
 
 
+def read_report(spark: SparkSession, root: str, table: str, batch: int) -> DataFrame:
+    """What the close of a batch reported: its quality_report, extracts_written or changes."""
+    rows = read_upserted(spark, f"{root}/{table}", BATCH_COL, Journal(spark, f"{root}/journal").view())
+    return rows.where(F.col(BATCH_COL) == _part_of(batch)).drop(BATCH_COL)
+
+
 def _read_staged(spark: SparkSession, root: str, view: RunView) -> DataFrame:
     return read_upserted(spark, f"{root}/stage_sales", MONTH_COL, view).select(*staging.STAGE_COLUMNS)
 
@@ -165,23 +191,13 @@ def close_week(spark: SparkSession, feed: DataFrame, manifest: DataFrame, region
         steps = {"land": run.land, "reconcile": run.reconcile, "stage": run.stage, "dimension": run.update_dimension,
                  "fact": run.rewrite_fact, "marts": run.score_stores}
         if extracts:
-            steps |= {"checks": run.check, "extracts": lambda: _export(run, extracts), "changes": run.report}
+            steps |= {"checks": run.check, "extracts": lambda: run.export(extracts), "changes": run.report}
         journal.carry_out(run.run, steps)
-    path = f"{root}/changes/{run_name(batch)}"
-    if not path_exists(spark, path):
+    if not extracts:
         return no_changes(spark)
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return read_report(spark, root, "changes", batch).select(*REPORT_COLUMNS)
 
 
 def no_changes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "source_file string, line_no long, store_id long, partition_date date, "
                                      "sales double, previous_sales double, change string")
-
-
-def _export(run: WeeklyClose, extracts: Callable[[Panel], dict[str, DataFrame]]) -> None:
-    """Write the extracts; a failed one stops the run before anything is published."""
-    frames = extracts(closed_panel(run.spark, run.root, run.regions, run.view))
-    written = export_extracts(run.spark, frames, f"{run.root}/extracts/{run.run}")
-    failed = [r.extract_name for r in written.where("status != 'ok'").collect()]
-    if failed:
-        raise RuntimeError(f"extracts failed: {', '.join(failed)}")
