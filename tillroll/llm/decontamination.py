@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import document_key, key_filter, read_documents, stored
+from tillroll.llm.storage import document_key, key_filter, read_documents, stored, whole_rows, with_results
 from tillroll.llm.textarrays import (RangeHasher, TextBlock, Words, byte_class, find_words, inside_one_text, runs,
                                      text_blocks, window_hashes, window_minima)
 
@@ -138,9 +138,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
 def decontaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark, with all their columns."""
     found = (contamination(docs, benchmark, length).where("contaminated")
-             .select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_doc"), F.col("body").alias("_body")).distinct())
-    same = (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body"))
-    return docs.join(found, same, "left_anti")
+             .select(document_key().alias("doc"), "body").distinct())
+    return with_results(whole_rows(docs).join(found, ["doc", "body"], "left_anti"), docs.columns)
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.storage import document_key, key_filter, read_documents, stored
+from tillroll.llm.storage import document_key, key_filter, read_documents, stored, whole_rows, with_results
 from tillroll.llm.textarrays import (RangeHasher, TextBlock, find_words, inside_one_text, join_hashes, scramble,
                                      text_blocks, window_hashes)
 
@@ -236,9 +236,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
 
 def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs`` that stand for their group, with all their columns."""
-    gone = near_duplicate_groups(docs, size, percent).where("not kept").select(
-        F.col("doc").alias("_doc"), F.col("body").alias("_body")).distinct()
-    return docs.join(gone, (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left_anti")
+    gone = near_duplicate_groups(docs, size, percent).where("not kept").select("doc", "body").distinct()
+    return with_results(whole_rows(docs).join(gone, ["doc", "body"], "left_anti"), docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ equal, 1: nothing in common).
 The references come from the corpus itself: every document of a language that
 passes the base rules counts once. Short texts have noisy histograms: one is only
 judged from a minimum length on, and the limit falls with the square root of the
-length. A language only serves as a reference with enough documents.
+length. Rare languages count like any other.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import document_key, read_documents, stored
+from tillroll.llm.storage import document_key, read_documents, stored, whole_rows, with_results
 from tillroll.llm.textarrays import (NOT_SPACE, RangeHasher, TextBlock, byte_class, find_words, inside_one_text,
                                      join_hashes, text_blocks, window_hashes)
 
@@ -29,7 +30,6 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # words inside three-word windows that occur again
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 80
-MIN_REFERENCE_DOCUMENTS = 20
 # Limits for an endless text, and what the square root of the length adds to them.
 MAX_CLASS_DISTANCE, CLASS_NOISE = 0.12, 2.0
 MAX_WORD_DISTANCE, WORD_NOISE = 0.3, 1.0
@@ -42,6 +42,10 @@ der die das und den von zu mit sich auf ein eine nicht im dem für ist als
 el los las y una se del con no su al lo como más pero sus
 """.split()
 
+# Of these, words that tell the four languages apart.
+TELLING_WORDS = {"en": "the of and to that", "fr": "les et du est dans une", "de": "der und das den nicht",
+                 "es": "el los las y del una"}
+
 SYMBOLS = byte_class(b"#*$%&|<>")
 LETTERS = byte_class([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -57,7 +61,7 @@ CLASS_OF[[0x20, *range(0x09, 0x0E)]] = 2
 CLASS_OF[list(b".,;:'\"-()?+@=/")] = 3
 CLASS_OF[0x80:] = 5
 
-MEASURES = ("doc long, body long, doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+MEASURES = ("doc long, body long, doc_id long, lang string, n_words long, n_letter_words long, word_chars long, n_symbols long, "
             "n_dup_lines long, n_repeat_words long, classes array<double>, common array<double>")
 
 
@@ -107,6 +111,14 @@ def _common_word_keys() -> tuple[np.ndarray, np.ndarray]:
     return keys[order], order
 
 
+def _languages(given: pa.Array, common: np.ndarray) -> pa.Array:
+    """The given languages; a missing one is guessed from common words, and stays empty if there are none."""
+    counts = np.stack([common[:, [COMMON_WORDS.index(w) for w in words.split()]].sum(axis=1)
+                       for words in TELLING_WORDS.values()], axis=1)
+    guess = np.where(counts.any(axis=1), np.array(list(TELLING_WORDS))[counts.argmax(axis=1)], "")
+    return pc.coalesce(given, pa.array(guess.tolist(), pa.string()))
+
+
 def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     common_keys, common_at = _common_word_keys()
     bins = len(COMMON_WORDS)
@@ -127,8 +139,9 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(values.astype(np.float64)))
                      for n, values in ((CLASSES, classes), (bins, common))]
             yield pa.RecordBatch.from_arrays([
-                *(batch.column(c).slice(block.first, size) for c in ("doc", "body", "doc_id", "lang")),
-                pa.array(np.diff(words.bounds)), pa.array(_per_text(letters, block.bounds)),
+                *(batch.column(c).slice(block.first, size) for c in ("doc", "body", "doc_id")),
+                _languages(batch.column("lang").slice(block.first, size), common.reshape(size, bins)),
+                pa.array(np.diff(words.bounds)), pa.array(np.diff(plain.bounds)), pa.array(_per_text(letters, block.bounds)),
                 pa.array(_per_text(SYMBOLS[block.data], block.bounds)), pa.array(_duplicate_lines(block, hasher)),
                 pa.array(_repeated_words(hashes, words.bounds, words.text_of())), *lists],
                 [c.split()[0] for c in MEASURES.split(", ")])
@@ -144,7 +157,8 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
     def part(a: Column, b: Column) -> Column:
         return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
     terms = F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
+    total = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+    return F.when(total.isNotNull(), F.sqrt(F.greatest(F.lit(0.0), total / 2)))  # greatest() skips NULL
 
 
 def _average(column: str, size: int) -> Column:
@@ -161,9 +175,9 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
     repeated three-word windows. ``kept``: not so, and neither distance is above
-    its limit. A distance is NULL, and never rejects, if the text is too short
-    for it, has no language, or its language has under 20 documents to compare
-    with. NULL and empty texts have no words and fail. Rows repeated in ``docs``
+    its limit. A text is compared with all that pass the base rules in its language,
+    however few; a missing language is guessed from common words. A distance is
+    NULL, and never rejects, if the text is too short for it. NULL and empty texts have no words and fail. Rows repeated in ``docs``
     are judged, and count for the references, each on their own.
     """
     source = docs.select(document_key().alias("doc"), F.xxhash64("text").alias("body"),
@@ -173,14 +187,14 @@ def quality_measures(docs: DataFrame) -> DataFrame:
     chars = F.aggregate("classes", F.lit(0.0), lambda a, b: a + b)
     measured = stored(source.mapInArrow(_measures, MEASURES).withColumn("base_failed", failed)
                       .withColumn("classes", F.when(chars >= MIN_CHARS_FOR_CLASSES, _shares(F.col("classes"))))
-                      .withColumn("common", F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, F.concat(
-                          F.transform("common", lambda x: x / F.col("n_words")),
-                          F.array(1 - F.aggregate("common", F.lit(0.0), lambda a, b: a + b) / F.col("n_words"))))),
+                      .withColumn("common", F.when(F.col("n_letter_words") >= MIN_WORDS_FOR_COMMON, F.concat(
+                          F.transform("common", lambda x: x / F.col("n_letter_words")),
+                          F.array(1 - F.aggregate("common", F.lit(0.0), lambda a, b: a + b) / F.col("n_letter_words"))))),
                       "measures")
-    references = (measured.where("not base_failed and lang is not null").groupBy("lang")
-                  .agg(F.count("*").alias("documents"), _median("classes", CLASSES).alias("class_reference"),
-                       _average("common", len(COMMON_WORDS) + 1).alias("common_reference"))
-                  .where(F.col("documents") >= MIN_REFERENCE_DOCUMENTS).drop("documents"))
+    # a row for each language; as a stored table it is broadcast only if it is measured to be small
+    references = stored(measured.where("not base_failed").groupBy("lang")
+                        .agg(_median("classes", CLASSES).alias("class_reference"),
+                             _average("common", len(COMMON_WORDS) + 1).alias("common_reference")), "references")
     judged = (measured.join(references, "lang", "left")
               .withColumn("class_distance", jensen_shannon_distance(F.col("classes"), F.col("class_reference")))
               .withColumn("word_distance", jensen_shannon_distance(F.col("common"), F.col("common_reference"))))
@@ -194,9 +208,8 @@ def quality_measures(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    kept = quality_measures(docs).where("kept").select(
-        F.col("doc").alias("_doc"), F.col("body").alias("_body")).distinct()
-    return docs.join(kept, (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left_semi")
+    kept = quality_measures(docs).where("kept").select("doc", "body").distinct()
+    return with_results(whole_rows(docs).join(kept, ["doc", "body"], "left_semi"), docs.columns)
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

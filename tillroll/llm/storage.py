@@ -62,6 +62,19 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.xxhash64("text").alias("body"), "doc_id", "text")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc``, ``body`` and ``row``, which holds all columns of ``docs``, whatever their names."""
+    return docs.select(document_key().alias("doc"), F.xxhash64("text").alias("body"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
+def with_results(rows: DataFrame, columns: list[str], **results: Column) -> DataFrame:
+    """The ``columns`` of :func:`whole_rows` again; results replace those of their name, or follow."""
+    kept = [results.pop(c) if c in results else F.col("row")[c] for c in columns]
+    return rows.select(*(value.alias(c) for value, c in zip(kept, columns, strict=True)),
+                       *(value.alias(c) for c, value in results.items()))
+
+
 def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
 

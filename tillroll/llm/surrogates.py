@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import document_key, read_documents, stored
+from tillroll.llm.storage import document_key, read_documents, stored, whole_rows, with_results
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "господин")
@@ -109,8 +109,12 @@ def surrogate(value: Column, secret: str, attempt: Column) -> Column:
     kept_start = (F.when(F.col("kind") == "phone", F.regexp_extract(value, r"^(\+\d{1,3}(?=[ (-])|\+\d|\(?0)", 1))
                   .when(F.col("kind") == "key", F.regexp_extract(value, f"^({KEY_MARK})", 1)).otherwise(""))
     middle = F.substring(value, F.length(kept_start) + 1, F.length(value) - F.length(kept_start) - F.length(kept_end))
+    # short values of one shape soon run out of others, so from the third attempt on they grow, as family names do
+    more = F.substring(F.sha2(digest, 256), F.lit(1), F.greatest(2 * attempt - 2, F.lit(0)))
+    letters, digits = F.translate(more, "0123456789", "ghklmnprst"), F.translate(more, "abcdef", "123456")
     return (F.when(F.col("kind") == "name", name).when(F.col("kind") == "ip", address)
-            .otherwise(F.concat(kept_start, _alike(middle, digest), kept_end)))
+            .when(F.col("kind") == "email", F.concat(letters, _alike(middle, digest), kept_end))
+            .otherwise(F.concat(kept_start, _alike(middle, digest), digits)))
 
 
 def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
@@ -137,19 +141,18 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     all rows, and all its occurrences are. Whoever knows ``secret`` can tell which
     surrogate belongs to a known entity, so it must be kept like a password.
     """
-    keyed = docs.select(document_key().alias("_doc"), F.xxhash64("text").alias("_body"),
+    keyed = docs.select(document_key().alias("doc"), F.xxhash64("text").alias("body"),
                         F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))).alias("value"))
     found = stored(keyed.distinct(), "found")
-    per_doc = (found.join(surrogate_table(found, secret), "value").groupBy("_doc", "_body")
-               .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_map")))
-    joined = docs.join(per_doc, (document_key() == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left")
-    entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    replaced = F.transform(entities, lambda x: F.col("_map")[x])
-    text = F.array_join(F.zip_with(F.split("text", ENTITY, -1), replaced,
+    per_doc = (found.join(surrogate_table(found, secret), "value").groupBy("doc", "body")
+               .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("replacements")))
+    before, known = F.col("row.text"), F.col("replacements")
+    entities = F.regexp_extract_all(before, F.lit(ENTITY), F.lit(0))
+    text = F.array_join(F.zip_with(F.split(before, ENTITY, -1), F.transform(entities, lambda x: known[x]),
                                    lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return joined.withColumns({
-        "n_replaced": F.when(F.col("_map").isNull(), 0).otherwise(F.size(entities)).cast("long"),
-        "text": F.when(F.col("_map").isNull(), F.col("text")).otherwise(text)}).drop("_doc", "_body", "_map")
+    return with_results(whole_rows(docs).join(per_doc, ["doc", "body"], "left"), docs.columns,
+                        text=F.when(known.isNull(), before).otherwise(text),
+                        n_replaced=F.when(known.isNull(), 0).otherwise(F.size(entities)).cast("long"))
 
 
 def surrogate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
