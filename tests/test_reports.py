@@ -42,6 +42,12 @@ def test_elasticity_of_an_exact_line_and_of_too_few_weeks(spark):
     assert (only.store_weeks, only.has_enough_evidence) == (4, False)
 
 
+def test_weeks_of_a_long_period_count_in_both_years(spark):
+    p = panel(spark, series("1", "2019-01-04", [10.0] * 130))
+    row = store_trends.store_year_on_year(p.fact, p.versions, "2020-01-03", "2021-03-26").first()
+    assert (row.sales, row.prior_sales, row.paired_weeks, row.paired_growth) == (650.0, 650.0, 65, 0.0)
+
+
 def test_year_on_year_pairs_weeks_reported_in_both_years(spark):
     this_year = [("later_" + r[0], *r[1:]) for r in series("1", "2024-07-05", [150, 90, 80])]
     p = panel(spark, series("1", "2023-07-07", [100, 100]) + this_year + series("2", "2024-07-05", [10]))

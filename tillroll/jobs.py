@@ -21,6 +21,7 @@ from tillroll.session import ensure_checkpoint_dir, work_dir
 from tillroll.sources import sinks
 from tillroll.sources.extracts import TAILS_SCHEMA, read_extract, write_extract
 from tillroll.sources.extracts import export_extracts as export
+from tillroll.sources.tables import table_path
 
 
 def _p(spark: SparkSession, tables_dir: str) -> Panel:
@@ -33,8 +34,12 @@ def _once(df: DataFrame, name: str) -> DataFrame:
 
 
 def _warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where this session keeps the warehouse built from ``tables_dir``."""
-    return f"{ensure_checkpoint_dir(spark)}/tillroll/warehouse-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+    """Where this session keeps the warehouse built from ``tables_dir``; changed input files have one of their own."""
+    paths = [table_path(tables_dir, name) for name in ("weekly_feed", "store_regions")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    digest = hashlib.sha256(f"{tables_dir} {state[0]} {state[1]}".encode()).hexdigest()
+    return f"{ensure_checkpoint_dir(spark)}/tillroll/warehouse-{digest[:12]}"
 
 
 def _built(spark: SparkSession, tables_dir: str) -> str:

@@ -89,16 +89,16 @@ def store_year_on_year(fact: DataFrame, versions: DataFrame, first: str, last: s
     """Each store's sales in a period and in the same weeks a year earlier.
 
     Growth counts only weeks reported in both years, so that openings, closures and
-    missing weeks don't pass for growth.
+    missing weeks don't pass for growth. In a period of more than a year a week can be
+    both, current and a year before another.
     """
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
     rows = fact.filter(~F.col("is_invalid_sales") & F.col("store_id").isNotNull())
-    now = F.col("partition_date").between(lo, hi)
-    before = F.col("partition_date").between(F.date_sub(lo, YEAR), F.date_sub(hi, YEAR))
-    week = F.when(now, F.col("partition_date")).otherwise(F.date_add("partition_date", YEAR))
-    weeks = rows.filter(now | before).groupBy("store_id", week.alias("_week")).agg(
-        F.sum(F.when(now, F.col("weekly_sales_amount_vnd"))).alias("_now"),
-        F.sum(F.when(before & ~now, F.col("weekly_sales_amount_vnd"))).alias("_before"))
+    weeks = F.array(F.col("partition_date"), F.date_add("partition_date", YEAR))  # as itself, and a year before
+    weeks = (rows.select("store_id", "weekly_sales_amount_vnd", F.posexplode(weeks).alias("_years", "_week"))
+             .filter(F.col("_week").between(lo, hi)).groupBy("store_id", "_week")
+             .agg(F.sum(F.when(F.col("_years") == 0, F.col("weekly_sales_amount_vnd"))).alias("_now"),
+                  F.sum(F.when(F.col("_years") == 1, F.col("weekly_sales_amount_vnd"))).alias("_before")))
     paired = F.col("_now").isNotNull() & F.col("_before").isNotNull()
     per_store = weeks.groupBy("store_id").agg(
         F.coalesce(F.sum("_now"), F.lit(0.0)).alias("sales"), F.coalesce(F.sum("_before"), F.lit(0.0)).alias("prior_sales"),
