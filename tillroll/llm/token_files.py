@@ -106,6 +106,11 @@ class WordIds:
         self._split = latin_splitter(parts)
         self._added = [x["content"] for x in parts["added_tokens"]]
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
+        probe = ["the", "old", "House", "1"]
+        for space in (" ", "\n", "\t"):
+            apart = [i for word in probe for i in self._ids(word)]
+            if self._ids(space.join(probe)) != apart or self._ids(space + probe[0]) != self._ids(probe[0]):
+                raise ValueError("this tokenizer has tokens for white space; it can't be used word by word")
         self._known: dict[bytes, bytes] = {}
         self._known_parts: dict[str, bytes] = {}
 
@@ -126,6 +131,9 @@ class WordIds:
             known[word.encode()] = array("I", found.ids).tobytes()
         return [b"".join(map(known.__getitem__, text)) + end for text in words]
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _part(self, part: str) -> bytes:
         ids = self._known_parts.get(part)
         if ids is None:
