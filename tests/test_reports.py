@@ -99,3 +99,48 @@ def test_star_schema_checks_show_planted_faults(spark):
     assert {r.check_name: r.violations for r in faults.collect()} == {
         "fact_grain": 2, "fact_unique_sales_sk": 2, "fact_date_in_calendar": 2, "fact_quality_code": 4,
         "dimension_region_name": 2}
+
+
+def test_regional_trend_shows_which_peaks_are_regional(spark):
+    rows = (series("1", "2019-03-01", [100.0, 300.0, 100.0]) + series("2", "2019-03-01", [100.0, 100.0, 100.0])
+            + series("3", "2019-03-01", [None, 50.0, 50.0]))
+    p = panel(spark, rows, regions=[(1, 1, "Harbourside"), (2, 2, "Eastvale")])
+    got = {(r.region_id, r.partition_date.day): tuple(r)[2:] for r in
+           store_trends.weekly_trend_by_region(p.fact, p.regions, p.calendar).collect()}
+    assert len(got) == 8 and (None, 1) not in got  # store 3 has no region and no valid first week
+    total, peak, region, network = got[1, 8]
+    assert (total, peak, region) == (300.0, 0, pytest.approx(1.8)) and network == pytest.approx(450 / 300)
+    assert got[2, 8][2] == 1.0 and got[None, 8][0] == 50.0
+
+
+def test_seasonal_pattern_is_taken_out(spark):
+    sales = [200.0 if i % 52 == 40 else 100.0 for i in range(156)]
+    got = store_trends.seasonally_adjusted_sales(panel(spark, series("1", "2019-01-04", sales)).scored).orderBy(
+        "partition_date").collect()
+    assert got[0].trend_sales is None and got[-1].trend_sales is None
+    peak, usual = got[92], got[80]
+    assert peak.weekly_sales_amount_vnd == 200.0 and peak.seasonal_index == pytest.approx(1.962, abs=0.01)
+    assert peak.adjusted_sales == pytest.approx(usual.adjusted_sales, rel=0.01)
+
+
+def test_drops_and_spikes_come_with_their_evidence(spark):
+    usual = [100.0 + i % 3 for i in range(14)]
+    rows = series("1", "2019-03-01", [*usual, 10.0]) + series("2", "2019-03-01", [*usual, 20.0]) + series(
+        "3", "2019-03-01", [*usual, 500.0])
+    p = panel(spark, rows, regions=[(1, 1, "Harbourside"), (2, 2, "Eastvale")])
+    week = D(2019, 6, 7)
+    # made-up price checks of region 1: two of three on promotion in the week itself, none the week before
+    checks = spark.createDataFrame(
+        [(1, dt.datetime(2019, 6, 5, 9), 8.0, 10.0), (1, dt.datetime(2019, 6, 6, 9), 8.0, 10.0), (1, dt.datetime(2019, 6, 7, 9), 8.0, None),
+         (1, dt.datetime(2019, 5, 30, 9), 8.0, None)], "region_id long, checked_at timestamp, price double, was_price double")
+    drops = {r.store_id: r for r in explanations.promo_pressure_anomalies(p.anomalies, p.regions, checks).collect()}
+    assert drops.keys() == {1, 2} and drops[1].partition_date == week
+    assert (drops[1].checks, drops[1].promo_share, drops[1].usual_promo_share) == (3, pytest.approx(2 / 3), 0.5)
+    assert (drops[2].region_id, drops[2].checks, drops[2].promo_share) == (2, 0, None)
+    weather = spark.createDataFrame([(1, week, 4)], "store_id long, week_ending date, severe_days long")
+    spend = spark.createDataFrame([(2, week, 70.0)], "region_id long, week_ending date, spend double")
+    queue = {r.store_id: r for r in explanations.investigation_queue(p.scored, p.regions, p.calendar, weather, checks, spend).collect()}
+    assert queue.keys() == {1, 2, 3}
+    assert [queue[i].stores_alike for i in (1, 2, 3)] == [1, 1, 0]
+    assert (queue[1].severe_days, queue[1].ad_spend, queue[1].promo_share) == (4, None, pytest.approx(2 / 3))
+    assert (queue[2].severe_days, queue[2].ad_spend, queue[3].region_id) == (None, 70.0, None)
