@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.panel import Panel
-from tillroll.plans import (analyses, audits, build, closing, dashboard, deliveries, dimension, explanations, extracts,
-                            quality, side_feeds, staging, store_trends)
+from tillroll.plans import (analyses, audits, build, closing, dashboard, date_repair, deliveries, dimension,
+                            explanations, extracts, quality, side_feeds, staging, store_trends)
 from tillroll.plans.warehouse import FACT_COLUMNS, versions_as_of
 from tillroll.session import ensure_checkpoint_dir, work_dir
 from tillroll.sources import sinks
@@ -351,6 +351,17 @@ def date_repair_candidates(spark, tables_dir) -> DataFrame:
     return analyses.date_repair_candidates(p.staged, analyses.cadence_gaps(p.staged_keyed))
 
 
+def repair_missing_dates(spark, tables_dir) -> DataFrame:
+    """The week of each undated line; staging is stored with the weeks found."""
+    p, root = _p(spark, tables_dir), work_dir(spark, "repaired_dates")
+    build.read_from_staged(p, sinks.stash(p.staged, f"{root}/staged"))
+    pairs = date_repair.possible_weeks(p.staged, analyses.cadence_gaps(p.staged_keyed), p.versions)
+    found = date_repair.repair_missing_dates(p.staged, sinks.stash(pairs, f"{root}/possible_weeks"))
+    found = sinks.stash(found, f"{root}/report")
+    sinks.write_table(date_repair.with_repaired_dates(p.staged, found), f"{root}/stage_sales")
+    return found
+
+
 def holiday_flag_audit(spark, tables_dir) -> DataFrame:
     return analyses.holiday_flag_audit(weekly_trend(spark, tables_dir))
 
