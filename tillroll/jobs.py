@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.panel import Panel
-from tillroll.plans import (analyses, audits, build, closing, dashboard, date_repair, deliveries, dimension,
+from tillroll.plans import (analyses, audits, build, catalog, closing, dashboard, date_repair, deliveries, dimension,
                             explanations, extracts, quality, side_feeds, staging, store_trends)
 from tillroll.plans.warehouse import FACT_COLUMNS, versions_as_of
 from tillroll.session import ensure_checkpoint_dir, work_dir
@@ -490,6 +490,14 @@ def build_warehouse(spark, tables_dir) -> DataFrame:
     return build.build_warehouse(spark, tables_dir, _warehouse_dir(spark, tables_dir))
 
 
+def publish_catalog(spark, tables_dir) -> DataFrame:
+    """Build every table anew and publish them all by name; the columns as the catalog describes them."""
+    out_dir = _warehouse_dir(spark, tables_dir)
+    build.build_warehouse(spark, tables_dir, out_dir, view=False)
+    catalog.publish(spark, build.built_root(spark, out_dir))
+    return catalog.described_columns(spark)
+
+
 def incremental_fact_refresh(spark, tables_dir, cut: int = 300) -> DataFrame:
     root = work_dir(spark, "incremental")
     return build.incremental_fact_refresh(spark, tables_dir, f"{root}/sales_fact", cut,

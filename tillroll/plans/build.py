@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,16 @@ ROW_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
 
 
-def read_from_staged(panel: Panel, staged: DataFrame) -> None:
-    """Let a panel derive its tables from stored staging instead of the raw feed."""
+def read_from_staged(panel: Panel, staged: DataFrame, by_store: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Let a panel derive its tables from stored staging instead of the raw feed.
+
+    ``by_store`` stores the lines that have a store and a date in buckets of
+    stores, so that no table made from them shuffles them again. Without it,
+    every table shuffles them once.
+    """
     panel.staged = staged
-    panel.staged_keyed = staged.filter(F.col("store_id").isNotNull()
-                                       & F.col("partition_date").isNotNull()).repartition("store_id")
+    keyed = staged.filter(F.col("store_id").isNotNull() & F.col("partition_date").isNotNull())
+    panel.staged_keyed = by_store(keyed) if by_store else keyed.repartition("store_id")
     panel.staged_valid_keyed = panel.staged_keyed.filter(~F.col("is_invalid_sales"))
 
 
@@ -46,18 +52,19 @@ def named_tables(panel: Panel) -> dict[str, DataFrame]:
     return {"store_regions": panel.regions} | {name: getattr(panel, attr) for name, attr in TABLES.items()}
 
 
-def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None) -> Panel:
+def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None, by_store=None) -> Panel:
     """A panel whose tables are built once, each from the stored copy of the ones before.
 
     ``store(name, df)`` persists a table and returns a DataFrame reading it
-    back (a written table, or a checkpoint). Staging is computed once; the
+    back (a written table, or a checkpoint), ``by_store`` is as in
+    :func:`read_from_staged`. Staging is computed once; the
     dimension, calendar, fact and marts are derived from stored staging and
     stored earlier tables.
     """
     p = Panel(spark, tables_dir, loaded_at)
     b = Panel(spark, tables_dir, loaded_at)
     b.staged = store("stage_sales", p.staged)
-    read_from_staged(b, b.staged)
+    read_from_staged(b, b.staged, by_store)
     b.versions = store("store_versions", b.versions)
     b.calendar = store("trading_calendar", b.calendar)
     # the stored fact is keyed against the stored dimension by the as-of join
@@ -77,12 +84,19 @@ def _read_built(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}")
 
 
+def _bucketed_name(root: str) -> str:
+    """Catalog name of a build's store buckets; only the catalog knows how files are bucketed."""
+    return "store_weeks_" + root.rsplit("build=", 1)[-1].replace("-", "_")
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str, out_dir: str,
-                    loaded_at=None) -> DataFrame:
+                    loaded_at=None, view: bool = True) -> DataFrame:
     """Stage, build dimensions, fact and marts, run the checks; store every table.
 
     The fact is partitioned by month and sorted by store, the store dimension
-    range-partitioned and sorted by store, staging also published as a view. A
+    range-partitioned and sorted by store. Lines with a store and a date are also
+    kept in buckets of stores, from which the dimension and the per-store marts
+    are made without a shuffle. ``view`` publishes staging as a view. A
     build has a folder of its own and replaces the one before it when it is
     finished, so readers never see half of one. Returns (table_name, row_count)
     per built table; the quality report is stored beside the tables.
@@ -98,13 +112,18 @@ def build_warehouse(spark: SparkSession, tables_dir: str, out_dir: str,
             sinks.write_clustered(df, path)
         else:
             sinks.write_table(df, path)
-        stored = _read_built(spark, root, name)
-        return staging.publish_view(stored, name) if name == "stage_sales" else stored
+        return _read_built(spark, root, name)
+
+    def by_store(keyed: DataFrame) -> DataFrame:
+        return sinks.write_bucketed(keyed, f"{root}/store_weeks", _bucketed_name(root))
 
-    tables = named_tables(materialise(spark, tables_dir, store, loaded_at))
+    tables = named_tables(materialise(spark, tables_dir, store, loaded_at, by_store))
+    sinks.write_table(tables["store_regions"], f"{root}/store_regions")
     sinks.write_table(quality.quality_report(tables), f"{root}/quality_report")
     counts = [(name, tables[name].count()) for name in TABLES]
     spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("append").parquet(f"{out_dir}/finished")
+    if view:
+        staging.publish_view(tables["stage_sales"], "stage_sales")
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
@@ -121,7 +140,9 @@ def built_panel(spark: SparkSession, tables_dir: str, root: str) -> Panel:
     panel = Panel(spark, tables_dir)
     for name, attr in TABLES.items():
         setattr(panel, attr, _read_built(spark, root, name))
-    read_from_staged(panel, panel.staged)
+    buckets = f"{sinks.BUCKETS_DATABASE}.{_bucketed_name(root)}"
+    known = spark.catalog.tableExists(buckets)  # not by a session with another catalog
+    read_from_staged(panel, panel.staged, (lambda _keyed: spark.table(buckets)) if known else None)
     return panel
 
 

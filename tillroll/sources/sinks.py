@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MONTH_COL = "partition_month"
+BUCKETS_DATABASE = "store_buckets"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -47,6 +48,21 @@ def write_clustered(df: DataFrame, path: str, cluster: str = "store_id") -> None
      .write.mode("overwrite").parquet(path))
 
 
+def write_bucketed(df: DataFrame, path: str, name: str, cluster: str = "store_id",
+                   date_col: str = "partition_date") -> DataFrame:
+    """Store in buckets of ``cluster``, each one file sorted by it and date; read back without a later shuffle.
+
+    There are as many buckets as the session has shuffle partitions. The table
+    is registered as ``name`` in a database of its own.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {BUCKETS_DATABASE}")
+    (df.repartition(buckets, cluster).write.bucketBy(buckets, cluster).sortBy(cluster, date_col)
+     .option("path", path).saveAsTable(f"{BUCKETS_DATABASE}.{name}"))
+    return spark.table(f"{BUCKETS_DATABASE}.{name}")
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned table back without its partition column."""
     return spark.read.parquet(path).drop(MONTH_COL)
