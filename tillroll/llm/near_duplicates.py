@@ -10,13 +10,16 @@ sets share at least 75 % of their union; linked documents form components.
 3. A region usually holds one group of near copies, so each class is first
    compared with one other: the smallest it meets in any region. Pairs are
    confirmed on the full shingle sets, and links joined to components.
-4. Regions whose members are still apart are then searched: neighbours in sorted
-   order, which have the longest common prefix, and all pairs of members from
-   different components. A region too large for the latter is cut by further
-   signature values (its depth adapts).
+4. In regions whose members are still apart, neighbours in sorted order are
+   compared: they share the longest prefix, however deep the region is.
+5. Members that could still link two components are found exactly. Shingles are
+   ordered by rarity, those of a single component first. Two sets that share
+   75 % must then share one of their first shingles, so only documents that do
+   are compared. No region is too large for this, and none is cut.
 
 With 32 trees that begin with four values, a pair at exactly 75 % shares no
-region with a probability of 5 in a million.
+region with a probability of 5 in a million. Pairs whose signatures agree in less
+than 58 % are not confirmed; that misses one pair at 75 % in 100,000.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from tillroll.llm.textarrays import (RangeHasher, TextBlock, find_words, inside_
                                      text_blocks, window_hashes)
 
 TREES, DEPTH, MORE_DEPTH = 32, 4, 3
-REGION = 64  # members that a region searched completely may have before it is cut deeper
+BATCH_SHINGLES = 1 << 18  # rows that a task hands over at once
 LEAST_AGREEMENT = 0.58  # of the signature, at 75 % similarity missed once in 100,000 pairs
 
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -134,6 +137,19 @@ def _shingle_rows(size: int, wanted):
     return rows
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of sets that are not empty; ``body`` tells apart the sets of rows that repeat an id."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        for at in np.split(np.arange(len(sets)), np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_SHINGLES)) + 1):
+            shingles, n = np.concatenate([sets[i] for i in at]), sizes[at]
+            body = np.bitwise_xor.reduceat(scramble(shingles.view(np.uint64)), np.cumsum(n) - n).view(np.int64)
+            columns = (*(batch.column(c).to_numpy()[at] for c in ("node", "component")), body, n)
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.repeat(x, n)) for x in columns), pa.array(shingles)],
+                                             ["node", "component", "body", "n", "shingle"])
+
+
 def _confirmed(percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,26 +195,51 @@ def _first_pairs(members: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.min("lead").alias("lead")).select(F.col("lead").alias("a"), F.col("node").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of region members that are still in different components."""
-    rows = (members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    apart = (rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count("*").alias("size")).where("low != high").select("region", "size"))
-    rows = stored(rows.join(apart, "region"), "apart")
+def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members, with their component, of the regions that hold more than one component."""
+    rows = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("region"))
+    return stored(rows.join(apart, "region"), "apart")
+
+
+def _neighbours(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that lie side by side in the order of a tree."""
     order = Window.partitionBy("region", "deeper_1").orderBy(*DEEPER[1:], "node")
-    pairs = (rows.withColumn("x", F.lag("node").over(order)).withColumn("other", F.lag("component").over(order))
-             .where("other != component").select("x", F.col("node").alias("y")))
-    left = rows.withColumn("depth", F.col("region"))
-    for deeper in [*DEEPER, None]:
-        whole = left if deeper is None else left.where(F.col("size") <= REGION)
-        whole = whole.select("depth", "node", "component")
-        pairs = pairs.union(
-            whole.toDF("depth", "x", "cx").join(whole.toDF("depth", "y", "cy"), "depth")
-            .where("x < y and cx != cy").select("x", "y"))
-        if deeper:
-            left = left.where(F.col("size") > REGION).drop("size").withColumn("depth", F.col(deeper))
-            left = left.join(left.groupBy("depth").agg(F.count("*").alias("size")), "depth")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return (apart.withColumn("x", F.lag("node").over(order)).withColumn("other", F.lag("component").over(order))
+            .where("other != component").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+            .distinct())
+
+
+def _bridges(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components whose sets can be similar enough, by a prefix filter.
+
+    ``place`` is a shingle's position in its set, rarest first. Sets x and y, x not the larger,
+    that are similar enough share at least ``percent`` / (100 + ``percent``) of the sum of their
+    sizes. The first shingle they share therefore has at least as many behind it in both, which
+    bounds its place in x, in y, and in the two together.
+    """
+    nodes = apart.select("node", "component").distinct()
+    wanted = key_filter(nodes, "node", nodes.count())
+    sets = (docs.select(document_key().alias("node"), "text")
+            .mapInArrow(_shingle_rows(size, wanted), "node long, shingles binary")
+            .where("length(shingles) > 0").join(nodes, "node"))
+    rows = stored(sets.select("node", "component", "shingles").mapInArrow(
+        _single_shingles, "node long, component long, body long, n long, shingle long"), "shingles")
+    bridging = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.count("*").alias("holders"))
+                .where("low != high").select("shingle", "holders"))
+    one_set = Window.partitionBy("node", "body")
+    first = stored(rows.join(bridging, "shingle")
+                   .withColumn("rank", F.dense_rank().over(one_set.orderBy("holders", "shingle")))
+                   .withColumn("place", F.col("n") - F.max("rank").over(one_set) + F.col("rank") - 1)
+                   .where(f"100 * (n - place) >= {percent} * n")
+                   .select("shingle", "node", "component", "n", "place"), "first")
+    x = first.where(f"{100 + percent} * (n - place) >= {2 * percent} * n").toDF("shingle", "x", "cx", "nx", "px")
+    return (x.join(first.toDF("shingle", "y", "cy", "ny", "py"), "shingle")
+            .where(f"cx != cy and nx <= ny and 100 * nx >= {percent} * ny "
+                   f"and {100 + percent} * least(nx - px, ny - py) >= {percent} * (nx + ny)")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -225,8 +266,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
         _members(shared), ", ".join(f"{c} long" for c in ["node", "region", *DEEPER])), "members")
     # a number that two classes share ties them together
     links = _links(_first_pairs(members), classes, docs, size, percent)
-    more = _links(_remaining_pairs(members, connected_components(links)), classes, docs, size, percent)
-    components = connected_components(links.union(more))
+    links = links.union(_links(_neighbours(_still_apart(members, connected_components(links))), classes, docs, size,
+                               percent))
+    apart = _still_apart(members, connected_components(links))
+    components = connected_components(links.union(_links(_bridges(apart, docs, size, percent), classes, docs, size,
+                                                         percent)))
     found = (source.drop("signature").join(leads, same_set, "left").join(components, "node", "left"))
     component = F.least("doc", F.coalesce("component", "node", "doc"))
     return found.select("doc", "body", "doc_id", "n_shingles",
