@@ -33,6 +33,17 @@ def _once(df: DataFrame, name: str) -> DataFrame:
     return sinks.stash(df, work_dir(df.sparkSession, name))
 
 
+def _stored_dimension(spark, tables_dir, purpose: str) -> Panel:
+    """A panel whose staging and store dimension are stored, each before the next table is made from it.
+
+    In one plan with the as-of join, a task would hold the sorts of all three at once.
+    """
+    p, root = _p(spark, tables_dir), work_dir(spark, purpose)
+    build.read_from_staged(p, sinks.stash(p.staged, f"{root}/staged"))
+    p.versions = sinks.stash(p.versions, f"{root}/versions")
+    return p
+
+
 def _warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where this session keeps the warehouse built from ``tables_dir``; changed input files have one of their own."""
     paths = [table_path(tables_dir, name) for name in ("weekly_feed", "store_regions")]
@@ -274,7 +285,7 @@ def check_seed_references(spark, tables_dir) -> DataFrame:
 
 
 def check_fact_references(spark, tables_dir) -> DataFrame:
-    p = _p(spark, tables_dir)
+    p = _stored_dimension(spark, tables_dir, "fact_references")
     return quality.check_fact_references(p.fact_joined, p.versions)
 
 
