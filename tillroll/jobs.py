@@ -80,7 +80,7 @@ def trading_calendar(spark, tables_dir) -> DataFrame:
 def sales_fact(spark, tables_dir) -> DataFrame:
     """The fact keyed to the store dimension as of each week, stored by month and clustered by store."""
     path = work_dir(spark, "sales_fact")
-    sinks.write_partitioned(_p(spark, tables_dir).fact_joined, path)
+    sinks.write_partitioned(_stored_dimension(spark, tables_dir, "fact_input").fact_joined, path)
     return sinks.read_partitioned(spark, path).select(*FACT_COLUMNS)
 
 
