@@ -88,3 +88,14 @@ def test_many_lines_for_one_gap_and_no_gap(spark, tmp_path):
     assert got == {0: ("unassigned", None, None)}
     *_, got = repaired(spark, tmp_path, {4}, [])
     assert got == {}
+
+
+def test_stores_are_assigned_in_many_tasks(spark):
+    """The pairs of all stores are a small table, which must not end in one task."""
+    pairs = spark.createDataFrame([(s, "a.csv", s, dt.date(2024, 1, 5), 0.1) for s in range(200)],
+                                  "store_id long, source_file string, line_no long, missing_date date, cost double")
+    staged = pairs.selectExpr("store_id", "source_file", "line_no", "cast(null as date) as partition_date")
+    found = repair_missing_dates(staged, pairs)
+    assert found.filter("status = 'proposed'").count() == 200
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[plan.index("FlatMapGroupsInPandas"):]

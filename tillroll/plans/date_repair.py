@@ -87,9 +87,11 @@ def repair_missing_dates(staged: DataFrame, pairs: DataFrame, margin: float = 0.
     store's missing weeks, however many undated lines the store has; the other
     lines are judged by joining what entering each gap would cost.
     """
-    gaps_of_store = pairs.groupBy("store_id").agg(F.count_distinct("missing_date").alias("gaps"))
+    # few rows that take long: with a number given, they aren't merged into one task for their small size
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_id")
+    gaps_of_store = spread.groupBy("store_id").agg(F.count_distinct("missing_date").alias("gaps"))
     cheapest = Window.partitionBy("store_id", "missing_date").orderBy("cost", "source_file", "line_no")
-    ranked = pairs.withColumn("rank", F.row_number().over(cheapest)).join(gaps_of_store, "store_id")
+    ranked = spread.withColumn("rank", F.row_number().over(cheapest)).join(gaps_of_store, "store_id")
     places = (ranked.filter("rank <= gaps + 1").select(*LINE, "missing_date", "cost")
               .groupBy("store_id").applyInPandas(_fill_gaps, PLACES_SCHEMA)
               .withColumnsRenamed({"source_file": "owner_file", "line_no": "owner_line", "cost": "price"}))
