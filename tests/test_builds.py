@@ -14,7 +14,7 @@ from tillroll.operators.upsert import read_upserted
 from tillroll import jobs
 from tillroll.panel import Panel
 from tillroll.plans import build, deliveries, staging, warehouse
-from tillroll.session import work_dir
+from tillroll.session import sorted_buckets, work_dir
 from tillroll.sources import sinks
 from tillroll.sources.extracts import export_extracts
 
@@ -90,6 +90,14 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
         | (F.col(sinks.MONTH_COL).isNull() if None in affected else F.lit(False))).count()
 
 
+def test_marts_are_made_from_sorted_buckets_without_sorting(spark, small):
+    p = Panel(spark, small)
+    folder = work_dir(spark, "test-sorted")
+    build.read_from_staged(p, p.staged, lambda keyed: sinks.write_bucketed(keyed, f"{folder}/weeks", "test_sorted_weeks"))
+    plans = sorted_buckets(lambda _spark: [_plan(df) for df in (p.anomalies, p.comebacks, p.resilience)])(spark)
+    assert all("Window" in plan and "Sort [" not in plan and "Exchange" not in plan for plan in plans)
+
+
 def test_resumed_merges_equal_one_pass_and_reapplying_changes_nothing(spark, small):
     feed = Panel(spark, small).feed
     state = work_dir(spark, "test-current")

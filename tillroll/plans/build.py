@@ -22,6 +22,7 @@ from tillroll.functions import parsing as P
 from tillroll.operators.upsert import RunView, path_exists, read_upserted, store_bucket, upsert_partitions
 from tillroll.panel import Panel
 from tillroll.plans import marts, quality, staging, warehouse
+from tillroll.session import sorted_buckets
 from tillroll.sources import sinks
 
 # Each stored table, and the Panel attribute that builds it.
@@ -52,6 +53,7 @@ def named_tables(panel: Panel) -> dict[str, DataFrame]:
     return {"store_regions": panel.regions} | {name: getattr(panel, attr) for name, attr in TABLES.items()}
 
 
+@sorted_buckets
 def materialise(spark: SparkSession, tables_dir: str, store, loaded_at=None, by_store=None) -> Panel:
     """A panel whose tables are built once, each from the stored copy of the ones before.
 

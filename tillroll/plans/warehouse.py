@@ -53,11 +53,11 @@ def store_versions(staged_keyed: DataFrame, regions: DataFrame) -> DataFrame:
     """
     w = S.series_window("store_id", "partition_date")
     nxt = F.lead("partition_date").over(w)
-    last_file = Window.partitionBy("store_id", "partition_date").orderBy(F.desc("source_file"))
+    files = Window.partitionBy("store_id", "partition_date").orderBy("source_file")
     versions = (staged_keyed
                 .select("store_id", "partition_date", "fuel_price_amount_vnd", "cpi",
-                        "unemployment_rate", F.row_number().over(last_file).alias("_file"))
-                .filter(F.col("_file") == 1)
+                        "unemployment_rate", F.lead(F.lit(True)).over(files).alias("_later_file"))
+                .filter(F.col("_later_file").isNull())
                 .withColumns({
                     "store_sk": store_key(),
                     "valid_from": F.col("partition_date"),

@@ -50,7 +50,7 @@ def write_clustered(df: DataFrame, path: str, cluster: str = "store_id") -> None
 
 def write_bucketed(df: DataFrame, path: str, name: str, cluster: str = "store_id",
                    date_col: str = "partition_date") -> DataFrame:
-    """Store in buckets of ``cluster``, each one file sorted by it and date; read back without a later shuffle.
+    """Store in buckets of ``cluster``, each one file sorted by it, date and source file; read back without a later shuffle.
 
     There are as many buckets as the session has shuffle partitions. The table
     is registered as ``name`` in a database of its own.
@@ -58,7 +58,7 @@ def write_bucketed(df: DataFrame, path: str, name: str, cluster: str = "store_id
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {BUCKETS_DATABASE}")
-    (df.repartition(buckets, cluster).write.bucketBy(buckets, cluster).sortBy(cluster, date_col)
+    (df.repartition(buckets, cluster).write.bucketBy(buckets, cluster).sortBy(cluster, date_col, "source_file")
      .option("path", path).saveAsTable(f"{BUCKETS_DATABASE}.{name}"))
     return spark.table(f"{BUCKETS_DATABASE}.{name}")
 
