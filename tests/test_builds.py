@@ -90,6 +90,14 @@ def test_incremental_refresh_equals_full_rebuild(spark, small):
         | (F.col(sinks.MONTH_COL).isNull() if None in affected else F.lit(False))).count()
 
 
+def test_incremental_refresh_parses_each_line_once(spark, small, monkeypatch):
+    parse, parsed = staging.parse_lines, []
+    monkeypatch.setattr(staging, "parse_lines", lambda feed: parsed.append(feed.count()) or parse(feed))
+    out = work_dir(spark, "test-parsed-once")
+    build.incremental_fact_refresh(spark, small, out, marts_dir=out + "-marts")
+    assert len(parsed) == 2 and sum(parsed) == Panel(spark, small).feed.count()
+
+
 def test_marts_are_made_from_sorted_buckets_without_sorting(spark, small):
     p = Panel(spark, small)
     folder = work_dir(spark, "test-sorted")

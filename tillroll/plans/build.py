@@ -153,13 +153,6 @@ def line_month(lines: DataFrame) -> "F.Column":
     return F.trunc(P.repair_date("Week_ending_date"), "month")
 
 
-def fact_for_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, loaded_at) -> DataFrame:
-    """The sales fact built from the given delivered lines only."""
-    p = Panel(spark, tables_dir, loaded_at)
-    p.feed = lines
-    return p.fact
-
-
 # Marts kept per store, and the Panel attribute that builds the rows of each.
 STORE_MARTS = {"monthly_growth": "growth_rows", "sales_anomalies": "anomalies",
                "comeback_events": "comebacks", "fuel_response": "fuel_rows",
@@ -174,18 +167,29 @@ def _panel_for(spark, tables_dir, lines, loaded_at=None) -> Panel:
     return p
 
 
+def _by_store(folder: str) -> Callable[[DataFrame], DataFrame]:
+    """Keep lines in a new table of store buckets below ``folder`` (see :func:`read_from_staged`)."""
+    name = f"store_weeks_{uuid.uuid4().hex}"
+    return lambda keyed: sinks.write_bucketed(keyed, f"{folder}/{name}", name)
+
+
 def write_monthly(spark: SparkSession, monthly: DataFrame, marts_dir: str, view: RunView | None = None) -> None:
     upsert_partitions(spark, f"{marts_dir}/monthly_sales", WHOLE, monthly.withColumn(WHOLE, F.lit("all")),
                       lambda _old, new: new, view)
 
 
 def write_store_marts(spark: SparkSession, tables_dir: str, lines: DataFrame, marts_dir: str) -> None:
-    """Store the network rollup and the per-store marts built from ``lines``.
+    """Store the network rollup and the per-store marts built from ``lines``."""
+    write_panel_marts(spark, _panel_for(spark, tables_dir, lines), marts_dir)
+
+
+@sorted_buckets
+def write_panel_marts(spark: SparkSession, p: Panel, marts_dir: str) -> None:
+    """Store the network rollup and the per-store marts of a panel.
 
     Per-store marts are partitioned by store bucket so a refresh can
     replace the rows of some stores without touching the others.
     """
-    p = _panel_for(spark, tables_dir, lines)
     write_monthly(spark, p.monthly, marts_dir)
     for name, attr in STORE_MARTS.items():
         upsert_partitions(spark, os.path.join(marts_dir, name), BUCKET_COL,
@@ -208,7 +212,13 @@ def read_store_mart(spark: SparkSession, marts_dir: str, name: str, view: RunVie
 
 def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, later: DataFrame,
                         marts_dir: str) -> None:
-    """Recompute the mart rows that depend on changed weeks.
+    """:func:`refresh_from_staged` for lines that aren't staged yet."""
+    staged = sinks.stash(_panel_for(spark, tables_dir, feed).staged, f"{marts_dir.rstrip('/')}-staged-{uuid.uuid4().hex}")
+    refresh_from_staged(spark, staged, later, marts_dir)
+
+
+def refresh_from_staged(spark: SparkSession, staged: DataFrame, later: DataFrame, marts_dir: str) -> None:
+    """Recompute the mart rows that depend on changed weeks, from stored staging of all lines.
 
     A changed week moves the rolling figures of its store (up to 52 later
     rows, the four before it, the store's whole-history statistics), so each
@@ -216,14 +226,18 @@ def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, l
     its rows; other stores' rows are kept. Lines without a store number form one
     more series. The network monthly rollup (one row per month) is rebuilt whole.
     """
+    scratch = f"{marts_dir.rstrip('/')}-touched-{uuid.uuid4().hex}"
     touched = sinks.stash(staging.parse_keys(later).select("store_id").distinct()
-                          .withColumn(BUCKET_COL, store_bucket()), f"{marts_dir.rstrip('/')}-touched-{uuid.uuid4().hex}")
-    keyed = staging.parse_keys(feed)
-    store_lines = keyed.join(touched, keyed["store_id"].eqNullSafe(touched["store_id"]), "left_semi")
-    replace_store_rows(spark, _panel_for(spark, tables_dir, store_lines.select(*feed.columns)), touched, marts_dir)
-    write_monthly(spark, _panel_for(spark, tables_dir, feed).monthly, marts_dir)
+                          .withColumn(BUCKET_COL, store_bucket()), f"{scratch}/stores")
+    panel, whole = Panel(spark, ""), Panel(spark, "")
+    read_from_staged(panel, staged.join(touched, staged["store_id"].eqNullSafe(touched["store_id"]), "left_semi"),
+                     _by_store(scratch))
+    replace_store_rows(spark, panel, touched, marts_dir)
+    whole.staged = staged
+    write_monthly(spark, whole.monthly, marts_dir)
 
 
+@sorted_buckets
 def replace_store_rows(spark: SparkSession, panel: Panel, touched: DataFrame, marts_dir: str,
                        view: RunView | None = None) -> None:
     """Replace the mart rows of the ``touched`` stores (store_id, store_bucket) by those of ``panel``."""
@@ -247,28 +261,31 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str, fact_dir: str
     Only the months holding the later lines' weeks are recomputed and
     rewritten (dynamic partition overwrite); other partitions keep their
     files and load times. A store-week's lines all fall in one month, so
-    recomputing a month from every line of that month is exact. With
+    recomputing a month from every line of that month is exact. Each line is
+    parsed once: the later lines are merged into the stored staging of the
+    earlier ones, and the fact and all marts are made from that. With
     ``marts_dir`` the per-store marts are kept beside the fact and the rows
     of stores with newer lines are recomputed. Returns (month_start,
     fact_rows) for each affected month (NULL for lines whose date did not
     parse).
     """
-    p = Panel(spark, tables_dir)
-    feed = p.feed
-    first = feed.filter(F.col("batch_id") <= cut)
+    feed, scratch = Panel(spark, tables_dir).feed, fact_dir.rstrip("/")
+    applied = F.coalesce(F.col("batch_id") <= cut, F.lit(False))
     later = feed.filter(F.col("batch_id") > cut)
-    sinks.write_partitioned(fact_for_lines(spark, tables_dir, first, initial_loaded_at), fact_dir)
+    p = _panel_for(spark, tables_dir, feed.filter(applied), initial_loaded_at)
+    first = sinks.stash(p.staged, f"{scratch}-staged-first")
+    read_from_staged(p, first, _by_store(scratch + "-first") if marts_dir else None)
+    sinks.write_partitioned(p.fact, fact_dir)
     if marts_dir:
-        write_store_marts(spark, tables_dir, first, marts_dir)
-
-    affected = sinks.stash(later.select(line_month(later).alias("_month")).distinct(),
-                           fact_dir.rstrip("/") + "-affected")
-    month_lines = feed.join(F.broadcast(affected), line_month(feed).eqNullSafe(F.col("_month")),
-                            "left_semi")
-    refreshed = fact_for_lines(spark, tables_dir, month_lines, refresh_loaded_at)
-    sinks.write_partitioned(refreshed, fact_dir, overwrite_all=False)
+        write_panel_marts(spark, p, marts_dir)
+
+    affected = sinks.stash(later.select(line_month(later).alias("_month")).distinct(), f"{scratch}-affected")
+    newer = staging.parse_lines(feed.filter(~applied)).select(*staging.STAGE_COLUMNS)
+    staged = sinks.stash(staging.current_lines(first.unionByName(newer)).select(*staging.STAGE_COLUMNS), f"{scratch}-staged")
+    months = staged.join(F.broadcast(affected), F.trunc("partition_date", "month").eqNullSafe(F.col("_month")), "left_semi")
+    sinks.write_partitioned(warehouse.sales_fact_by_key(months, refresh_loaded_at), fact_dir, overwrite_all=False)
     if marts_dir:
-        refresh_store_marts(spark, tables_dir, feed, later, marts_dir)
+        refresh_from_staged(spark, staged, later, marts_dir)
 
     stored = spark.read.parquet(fact_dir)
     per_month = stored.groupBy(F.col(sinks.MONTH_COL).alias("_stored_month")).agg(
