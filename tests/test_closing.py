@@ -115,3 +115,15 @@ def test_a_late_week_splits_the_version_it_falls_into(spark):
     assert sorted((str(r.valid_from), r.change, str(r.previous_valid_to), str(r.valid_to)) for r in found.collect()) == [
         ("2019-01-04", "shortened", "2019-01-25", "2019-01-11"), ("2019-01-11", "opened", "None", "2019-01-25"),
         ("2019-01-25", "corrected", "9999-12-31", "9999-12-31")]
+
+
+def test_stores_are_scored_without_a_shuffle_for_each_mart(spark, year, monkeypatch):
+    plans, replace = [], build.replace_store_rows
+
+    def replaced(spark, panel, *args):
+        plans.append(panel.staged_keyed._jdf.queryExecution().executedPlan().toString())
+        replace(spark, panel, *args)
+
+    monkeypatch.setattr(build, "replace_store_rows", replaced)
+    closing.close_week(spark, year[0].feed, year[1], year[0].regions, work_dir(spark, "test-close"), 15)
+    assert len(plans) == 1 and "Exchange" not in plans[0]

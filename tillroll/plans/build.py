@@ -217,7 +217,8 @@ def refresh_store_marts(spark: SparkSession, tables_dir: str, feed: DataFrame, l
     refresh_from_staged(spark, staged, later, marts_dir)
 
 
-def refresh_from_staged(spark: SparkSession, staged: DataFrame, later: DataFrame, marts_dir: str) -> None:
+def refresh_from_staged(spark: SparkSession, staged: DataFrame, later: DataFrame, marts_dir: str,
+                        view: RunView | None = None) -> None:
     """Recompute the mart rows that depend on changed weeks, from stored staging of all lines.
 
     A changed week moves the rolling figures of its store (up to 52 later
@@ -232,9 +233,9 @@ def refresh_from_staged(spark: SparkSession, staged: DataFrame, later: DataFrame
     panel, whole = Panel(spark, ""), Panel(spark, "")
     read_from_staged(panel, staged.join(touched, staged["store_id"].eqNullSafe(touched["store_id"]), "left_semi"),
                      _by_store(scratch))
-    replace_store_rows(spark, panel, touched, marts_dir)
+    replace_store_rows(spark, panel, touched, marts_dir, view)
     whole.staged = staged
-    write_monthly(spark, whole.monthly, marts_dir)
+    write_monthly(spark, whole.monthly, marts_dir, view)
 
 
 @sorted_buckets

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.journal import Journal
-from tillroll.operators.upsert import RunView, read_upserted, store_bucket, upsert_partitions
+from tillroll.operators.upsert import RunView, read_upserted, upsert_partitions
 from tillroll.panel import Panel
 from tillroll.plans import build, deliveries, dimension, quality, staging, warehouse
 from tillroll.sources.extracts import export_extracts
@@ -102,14 +102,9 @@ class WeeklyClose:
 
     def score_stores(self) -> None:
         staged = _read_staged(self.spark, self.root, self.view)
-        touched = staging.parse_keys(self._added()).select("store_id").distinct().withColumn(
-            build.BUCKET_COL, store_bucket())
-        panel = Panel(self.spark, "")
-        build.read_from_staged(panel, staged.join(touched, staged["store_id"].eqNullSafe(touched["store_id"]), "left_semi"))
-        build.replace_store_rows(self.spark, panel, touched, f"{self.root}/marts", self.view)
+        build.refresh_from_staged(self.spark, staged, self._added(), f"{self.root}/marts", self.view)
         whole = Panel(self.spark, "")
         whole.staged = staged
-        build.write_monthly(self.spark, whole.monthly, f"{self.root}/marts", self.view)
         self._merge("trading_calendar", build.WHOLE, whole.calendar.withColumn(build.WHOLE, F.lit("all")),
                     lambda _old, new: new)
 
